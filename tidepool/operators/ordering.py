@@ -126,22 +126,26 @@ def _prefix_top2(df: DataFrame, part_cols: list[str], order_cols: list[str], val
     before = base.rowsBetween(Window.unboundedPreceding, -1)
     v = F.col(value_col)
     return (df.withColumn(first_out, F.max(v).over(upto))
-            .withColumn("_pf", F.max(v).over(before))
-            .withColumn("_cand", F.when(F.col("_pf").isNotNull() & v.isNotNull(), F.least(v, F.col("_pf"))))
-            .withColumn(second_out, F.max("_cand").over(upto))
-            .drop("_pf", "_cand"))
+            .withColumn("__before_max", F.max(v).over(before))
+            .withColumn("__cand", F.when(F.col("__before_max").isNotNull() & v.isNotNull(), F.least(v, F.col("__before_max"))))
+            .withColumn(second_out, F.max("__cand").over(upto))
+            .drop("__before_max", "__cand"))
 
 
 def running_top2(df: DataFrame, group_cols: list[str], order_cols: list[str], bucket_col: str,
-                 value_col: str, first_out: str = "first", second_out: str = "second") -> DataFrame:
+                 value_col: str, first_out: str = "first", second_out: str = "second",
+                 before_first_out: str | None = None, before_second_out: str | None = None) -> DataFrame:
     """Adds the largest and second largest non-null ``value_col`` over the group's
-    rows up to and including each row; equal values fill both places.
+    rows up to and including each row; equal values fill both places. Optionally
+    also the pair as it stood just before the row.
 
     Max is exact in any grouping, so the two-level form gives exactly the result
     of one sequential scan.
     """
     keys = list(group_cols) + [bucket_col]
     inner = _prefix_top2(df, keys, order_cols, value_col, "_f", "_s")
+    chunk_order = Window.partitionBy(*keys).orderBy(*order_cols)
+    inner = inner.withColumn("_prev", F.lag(F.struct("_f", "_s")).over(chunk_order))
     order_key = F.struct(*[F.col(c) for c in order_cols])
     chunk = inner.groupBy(*keys).agg(F.max_by(F.struct("_f", "_s"), order_key).alias("_tot"))
     slots = chunk.select(*keys, F.posexplode(F.array(F.col("_tot._f"), F.col("_tot._s"))).alias("_slot", "_v"))
@@ -152,5 +156,11 @@ def running_top2(df: DataFrame, group_cols: list[str], order_cols: list[str], bu
              .select(*[F.col(k).alias("_k_" + k) for k in keys], "_carry"))
     on = reduce(lambda a, b: a & b, [inner[k].eqNullSafe(carry["_k_" + k]) for k in keys])
     joined = inner.join(carry, on, "left")
-    first, second = _top2_merge(F.col("_carry._pf"), F.col("_carry._ps"), F.col("_f"), F.col("_s"))
-    return joined.select(*[F.col(c) for c in df.columns], first.alias(first_out), second.alias(second_out))
+    cf, cs = F.col("_carry._pf"), F.col("_carry._ps")
+    first, second = _top2_merge(cf, cs, F.col("_f"), F.col("_s"))
+    extra = []
+    if before_first_out or before_second_out:
+        bf, bs = _top2_merge(cf, cs, F.col("_prev._f"), F.col("_prev._s"))
+        extra = [bf.alias(before_first_out or "_bf"), bs.alias(before_second_out or "_bs")]
+    return joined.select(*[F.col(c) for c in df.columns], first.alias(first_out), second.alias(second_out),
+                         *extra)
