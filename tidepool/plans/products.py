@@ -219,3 +219,25 @@ SELECT id, estimate FROM (
   SELECT id, count(*) AS estimate, sum(count(*)) OVER () AS n FROM kept WHERE id IS NOT NULL GROUP BY id)
 WHERE estimate >= 0.01 * n
 """
+
+
+def hourly_parquet_backfill(spark: SparkSession, folder: str, start: tuple[str, str] | None = None,
+                            end: tuple[str, str] | None = None, zone: str = "UTC") -> DataFrame:
+    """Lands the product topic, then rebuilds the (dt, hour) partitions from
+    ``start`` to ``end`` inclusive from the topic, replacing them in place and
+    leaving the others untouched; returns the whole table as read back.
+
+    Without a range, every dated partition of the landed table is rebuilt (the
+    range is read from the folder listing, not from the data)."""
+    table = land(spark, folder, zone)
+    if start is None or end is None:
+        present = sorted(p for p in landing._existing_partitions(spark, table)
+                         if p[0] != "__HIVE_DEFAULT_PARTITION__")
+        if not present:
+            return read_landed(spark, table)
+        start, end = start or present[0], end or present[-1]
+    landing.backfill_hourly(spark, decoded_rows(spark, folder, zone), table, start, end)
+    return read_landed(spark, table)
+
+
+HOURLY_PARQUET_BACKFILL_SQL = PRODUCTS_TO_HOURLY_PARQUET_SQL

@@ -16,8 +16,33 @@ def _fs_path(spark: SparkSession, path: str):
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create or replace an empty file (repeatable)."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+    touch_many(spark, [path])
+
+
+def _local(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file://"):] if path.startswith("file://") else path[len("file:"):]
+    return None if "://" in path else path
+
+
+def touch_many(spark: SparkSession, paths: list[str]) -> None:
+    """Create or replace empty files. Local paths are written directly; other
+    file systems go through one Hadoop FileSystem handle."""
+    import os
+    remote = []
+    for path in paths:
+        local = _local(path)
+        if local is None:
+            remote.append(path)
+            continue
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb"):
+            pass
+    if remote:
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.Path(remote[0]).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for path in remote:
+            fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,3 +61,17 @@ def delete_tree(spark: SparkSession, path: str) -> None:
 def partition_dir(table_path: str, cols: list[str], values: list[str | None]) -> str:
     parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(cols, values)]
     return table_path.rstrip("/") + "/" + "/".join(parts)
+
+
+def delete_glob(spark: SparkSession, pattern: str) -> int:
+    """Remove every folder matching a glob pattern under a table this job writes;
+    returns how many were removed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    if found is None:
+        return 0
+    for status in found:
+        fs.delete(status.getPath(), True)
+    return len(found)

@@ -24,19 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.sinks.files import MARKER, partition_dir, touch
+from tidepool.sinks.files import MARKER, delete_glob, partition_dir, touch_many
 from tidepool.sources.topics import RECORD_ID
 
 PARTITION_COLS = ["dt", "hour"]
 BATCH_COL = "batch"
 OUTPUT_COLS = ["id", "name", "description", "dt", "hour"]
+ORDER_TIEBREAK = ["partition", "offset"]
 
 
 def write_hourly(df: DataFrame, table_path: str, batch_id: int | str) -> None:
-    """Write one batch of landed rows, replacing any earlier attempt of the same batch."""
-    (df.select(*OUTPUT_COLS).withColumn(BATCH_COL, F.lit(str(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLS, BATCH_COL).parquet(table_path))
+    """Write one batch of landed rows, replacing any earlier attempt of the same batch.
+
+    Folders an earlier attempt of this batch left (``*/*/batch=<id>``) are removed
+    first, then the batch is appended; a plain append avoids the per-folder
+    renames of a dynamic partition overwrite. Rows are range-partitioned on (dt, hour) and then the record position, so each
+    write task covers a contiguous run of hours: the table gets about one file per
+    hour, and an hour holding most of the batch is still split over several tasks.
+    """
+    order = [c for c in (*PARTITION_COLS, *ORDER_TIEBREAK) if c in df.columns]
+    delete_glob(df.sparkSession, f"{table_path.rstrip('/')}/dt=*/hour=*/{BATCH_COL}={batch_id}")
+    (df.repartitionByRange(*order).select(*OUTPUT_COLS).withColumn(BATCH_COL, F.lit(str(batch_id)))
+     .write.mode("append").partitionBy(*PARTITION_COLS, BATCH_COL).parquet(table_path))
 
 
 def mark_partitions(spark: SparkSession, df: DataFrame, table_path: str) -> int:
@@ -44,8 +53,8 @@ def mark_partitions(spark: SparkSession, df: DataFrame, table_path: str) -> int:
 
     The distinct partition list is one row per hour touched by the batch."""
     parts = df.select(*PARTITION_COLS).distinct().collect()
-    for row in parts:
-        touch(spark, partition_dir(table_path, PARTITION_COLS, [row["dt"], row["hour"]]) + "/" + MARKER)
+    touch_many(spark, [partition_dir(table_path, PARTITION_COLS, [row["dt"], row["hour"]]) + "/" + MARKER
+                       for row in parts])
     return len(parts)
 
 
@@ -55,7 +64,7 @@ def start_hourly_landing(spark: SparkSession, records: DataFrame, decode: Callab
     """Start the landing stream. ``records`` is a streaming DataFrame with the
     topic columns; ``decode`` adds ``is_object`` and the output columns."""
     deduped = records.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    rows = decode(deduped).where(F.col("is_object")).select(*OUTPUT_COLS)
+    rows = decode(deduped).where(F.col("is_object")).select(*OUTPUT_COLS, *ORDER_TIEBREAK)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -87,7 +96,8 @@ def backfill_hourly(spark: SparkSession, rows: DataFrame, table_path: str, start
 
     key = F.concat_ws(" ", F.col("dt"), F.col("hour"))
     lo, hi = f"{start[0]} {start[1]}", f"{end[0]} {end[1]}"
-    in_range = rows.where(F.col("dt").isNotNull() & (key >= F.lit(lo)) & (key <= F.lit(hi))).select(*OUTPUT_COLS)
+    in_range = rows.where(F.col("dt").isNotNull() & (key >= F.lit(lo)) & (key <= F.lit(hi))).select(
+        *OUTPUT_COLS, *[c for c in ORDER_TIEBREAK if c in rows.columns])
     in_range = in_range.persist()
     try:
         existing = _existing_partitions(spark, table_path)
