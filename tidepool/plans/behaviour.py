@@ -32,12 +32,12 @@ TIE_COLS = ["timestamp", "partition", "offset"]
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """``(partition, offset, timestamp, raw, is_object, userid, time, behave)`` per record."""
+    """``(topic, partition, offset, timestamp, raw, is_object, userid, time, behave)`` per record."""
     raw = J.payload_text(F.col("value"))
     doc = J.parse_object(raw, FIELDS)
     obj = J.is_object(doc)
     return records.select(
-        "partition", "offset", "timestamp",
+        "topic", "partition", "offset", "timestamp",
         raw.alias("raw"),
         obj.alias("is_object"),
         F.when(obj, doc.getField("userid")).alias("userid"),

@@ -68,3 +68,28 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run tidepool code inside executors (bulk-load chunking, stateful
+    stream functions) call this; it zips the package and adds it with
+    ``addPyFile``, which works the same in local mode and on a cluster where the
+    package is not installed on the executors.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidepool-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tidepool"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -74,6 +74,8 @@ def load_with_retries(loader: Loader, table: pa.Table, label: str, retries: int,
 def bulk_load(df: DataFrame, batch_id: int, loader: Loader, max_rows: int = MAX_ROWS, max_bytes: int = MAX_BYTES,
               retries: int = RETRIES) -> DataFrame:
     """Load ``df`` in chunks from the executors; returns the load report."""
+    from tidepool.session import ship_package
+    ship_package(df.sparkSession)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
