@@ -93,23 +93,31 @@ def sensor_top2_final(spark: SparkSession, folder: str, on_bad_line: str = "skip
     return sensor_top_k(spark, folder, 2, True, on_bad_line)
 
 
-def sensor_mean_changelog(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:
-    """Running mean per sensor in arrival order as retractions and additions."""
-    r = readings(spark, folder, on_bad_line)
+def mean_changelog(r: DataFrame) -> DataFrame:
+    """Running mean per sensor of readings ``(file, line_no, id, temp)`` as a changelog."""
     m = running_mean(r, ["id"], ARRIVAL, F.col("temp"), F.lit(1), "avg")
     ch = mean_changes(m, ["id"], ARRIVAL, "avg")
     return ch.select("file", "line_no", "is_add", "id", F.col("value").alias("avg"))
 
 
-def sensor_top2_changelog(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:
-    """Top two positive temperatures per sensor, re-emitted (retract all, add all) on every reading."""
-    r = readings(spark, folder, on_bad_line)
+def top2_changelog(r: DataFrame) -> DataFrame:
+    """Top two positive temperatures per sensor of readings, re-emitted on every reading."""
     r = r.withColumn("_v", F.when(rankable(F.col("temp"), True), F.col("temp")))
     run = running_top2(r, ["id"], ARRIVAL, "file", "_v", "first", "second", "before_first", "before_second")
     ch = top2_changes(run, "before_first", "before_second", "first", "second")
     return ch.select("file", "line_no", "is_add", "rank", "id", "v")
 
 
+def sensor_mean_changelog(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:
+    """Running mean per sensor in arrival order as retractions and additions."""
+    return mean_changelog(readings(spark, folder, on_bad_line))
+
+
+def sensor_top2_changelog(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:
+    """Top two positive temperatures per sensor, re-emitted (retract all, add all) on every reading."""
+    return top2_changelog(readings(spark, folder, on_bad_line))
+
+
 def sensor_unique_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Re-sent lines collapsed: one row per distinct (id, ts, temp) with its copies
     and the first (file, line_no) it arrived at. NaN equals NaN."""
