@@ -50,3 +50,13 @@ def utc_day_of_millis(ms: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """``yyyy-MM-dd`` UTC day of a timestamp, independent of the session zone."""
     return utc_day_of_millis(F.floor(F.unix_micros(ts) / 1000))
+
+
+def epoch_to_text(es: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch seconds formatted in the session zone."""
+    return F.from_unixtime(es, pattern)
+
+
+def text_to_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Parse text such as ``2021-03-17 08:00:00`` in the session zone (NULL when it does not parse)."""
+    return F.try_to_timestamp(text, F.lit(pattern))

@@ -28,7 +28,7 @@ FILE_SOURCE_KEY = "logOffset"
 def files_table(spark: SparkSession, checkpoint_glob: str) -> DataFrame:
     """``(checkpoint, path, content, modified)`` for every file under checkpoint
     folders matching ``checkpoint_glob`` (for example ``/checkpoints/*/*``)."""
-    raw = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    raw = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
            .load(checkpoint_glob).select(F.col("value").alias("content"),
                                          F.col("_metadata.file_path").alias("_p"),
                                          F.col("_metadata.file_modification_time").alias("modified")))

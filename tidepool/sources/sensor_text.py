@@ -79,3 +79,30 @@ def line_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return (classify(lines, value_col)
             .where(F.col("reason").isNotNull())
             .select("file", "line_no", value_col, "reason"))
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Text files as a line reader delivers them: ``(file, line_no, value)``.
+
+    Each file is read whole by one task and split into lines, so line numbers
+    are exact and files are the unit of parallelism (one file per day and node
+    keeps them bounded). A trailing newline does not make an extra line.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text")))
+    return _explode_lines(files)
+
+
+def stream_lines(spark, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same as ``read_lines`` for files arriving in a folder, as a stream."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("_text"))
+    return _explode_lines(files)
+
+
+def _explode_lines(files: DataFrame) -> DataFrame:
+    body = F.regexp_replace("_text", r"\r?\n\z", "")
+    lines = files.select("file", F.posexplode(F.split(body, r"\r?\n", -1)).alias("_pos", "value"))
+    return lines.select("file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
