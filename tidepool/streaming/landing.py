@@ -33,6 +33,11 @@ OUTPUT_COLS = ["id", "name", "description", "dt", "hour"]
 ORDER_TIEBREAK = ["partition", "offset"]
 
 
+def batch_label(batch_id: int | str) -> str:
+    """Folder value of a batch; never numeric, so the column always reads back as text."""
+    return f"b{batch_id}" if isinstance(batch_id, int) or str(batch_id).isdigit() else str(batch_id)
+
+
 def write_hourly(df: DataFrame, table_path: str, batch_id: int | str) -> None:
     """Write one batch of landed rows, replacing any earlier attempt of the same batch.
 
@@ -43,8 +48,9 @@ def write_hourly(df: DataFrame, table_path: str, batch_id: int | str) -> None:
     hour, and an hour holding most of the batch is still split over several tasks.
     """
     order = [c for c in (*PARTITION_COLS, *ORDER_TIEBREAK) if c in df.columns]
-    delete_glob(df.sparkSession, f"{table_path.rstrip('/')}/dt=*/hour=*/{BATCH_COL}={batch_id}")
-    (df.repartitionByRange(*order).select(*OUTPUT_COLS).withColumn(BATCH_COL, F.lit(str(batch_id)))
+    label = batch_label(batch_id)
+    delete_glob(df.sparkSession, f"{table_path.rstrip('/')}/dt=*/hour=*/{BATCH_COL}={label}")
+    (df.repartitionByRange(*order).select(*OUTPUT_COLS).withColumn(BATCH_COL, F.lit(label))
      .write.mode("append").partitionBy(*PARTITION_COLS, BATCH_COL).parquet(table_path))
 
 
