@@ -37,25 +37,36 @@ def _search(c: Column, bounds: list[float], lo: int) -> Column:
         _search(c, bounds[mid + 1:], lo + mid + 1))
 
 
-def quantile_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
-                    relative_error: float | None = None) -> Column:
-    """Bucket index of a numeric column, cut at approximate quantiles.
+def quantile_bounds(df: DataFrame, order_col: str, buckets: int | None = None,
+                    relative_error: float | None = None) -> list[float]:
+    """Approximate quantiles cutting a numeric column into ``buckets`` parts.
 
-    Runs one sketching job (``approxQuantile``) that returns ``buckets - 1``
-    numbers to the driver; the index itself is a binary search in a JVM
-    expression. NULL order values get a NULL bucket.
+    One sketching job (``approxQuantile``) returns ``buckets - 1`` numbers to the
+    driver. Any bounds give correct scans; good bounds only balance the work,
+    so they may come from a cheaper column that follows the order closely.
     """
     n = buckets or default_buckets(df)
     if n <= 1:
-        return F.lit(0)
+        return []
     probs = [i / n for i in range(1, n)]
     err = relative_error if relative_error is not None else 1.0 / (4 * n)
     found = df.approxQuantile(order_col, probs, err)
-    bounds = sorted({float(x) for x in found if x is not None and not math.isnan(x)})
-    c = F.col(order_col).cast("double")
+    return sorted({float(x) for x in found if x is not None and not math.isnan(x)})
+
+
+def bucket_of(c: Column, bounds: list[float]) -> Column:
+    """Index of the bucket holding ``c`` (a binary search over the bounds in a
+    JVM expression); NULL for NULL."""
+    c = c.cast("double")
     return F.when(c.isNotNull(), _search(c, bounds, 0))
 
 
+def quantile_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
+                    relative_error: float | None = None) -> Column:
+    """Bucket index of a numeric column, cut at its own approximate quantiles."""
+    return bucket_of(F.col(order_col), quantile_bounds(df, order_col, buckets, relative_error))
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 

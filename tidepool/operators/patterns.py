@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordering import neighbour_in_order, quantile_bucket
+from tidepool.operators.ordering import bucket_of, neighbour_in_order, quantile_bucket
 
 MATCHED = "matched"
 TIMED_OUT = "timeout"
@@ -22,10 +22,14 @@ DISCARDED = "discarded"
 
 
 def with_next_event(events: DataFrame, key_cols: list[str], time_col: str, tie_cols: list[str],
-                    fetch_cols: list[str], buckets: int | None = None) -> DataFrame:
+                    fetch_cols: list[str], buckets: int | None = None,
+                    bounds: list[float] | None = None) -> DataFrame:
     """Adds ``next_<c>`` for each fetched column from the next event of the same
-    key (or of the whole stream when ``key_cols`` is empty)."""
-    staged = events.withColumn("_time_bucket", quantile_bucket(events, time_col, buckets))
+    key (or of the whole stream when ``key_cols`` is empty). ``bounds`` (in the
+    units of ``time_col``) skips the sketching job."""
+    bucket = (bucket_of(F.col(time_col), bounds) if bounds is not None
+              else quantile_bucket(events, time_col, buckets))
+    staged = events.withColumn("_time_bucket", bucket)
     out = neighbour_in_order(staged, key_cols, [time_col, *tie_cols], "_time_bucket", fetch_cols, "next")
     return out.drop("_time_bucket")
 

@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordering import previous_max, quantile_bucket
+from tidepool.operators.ordering import bucket_of, previous_max, quantile_bucket
 
 
 def with_watermark_before(df: DataFrame, time_col: str, arrival_cols: list[str], arrival_numeric: str,
-                          delay, out_col: str = "watermark", buckets: int | None = None) -> DataFrame:
+                          delay, out_col: str = "watermark", buckets: int | None = None,
+                          bounds: list[float] | None = None) -> DataFrame:
     """Adds ``out_col`` = (largest non-null ``time_col`` among rows arriving
     earlier) minus ``delay``; NULL when nothing arrived earlier.
 
     ``arrival_numeric`` is a numeric column that orders like the first arrival
     column (for a timestamp, its epoch microseconds); buckets are cut on it.
     ``delay`` is a number for numeric times or an interval column for timestamps.
+    ``bounds`` (in the units of ``arrival_numeric``) skips the sketching job.
     """
-    bucket = quantile_bucket(df, arrival_numeric, buckets)
+    bucket = (bucket_of(F.col(arrival_numeric), bounds) if bounds is not None
+              else quantile_bucket(df, arrival_numeric, buckets))
     staged = df.withColumn("_arrival_bucket", bucket)
     out = previous_max(staged, time_col, arrival_cols, "_arrival_bucket", "_seen_max")
     delay_col = delay if not isinstance(delay, (int, float)) else F.lit(delay)

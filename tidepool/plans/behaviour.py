@@ -16,6 +16,8 @@ from tidepool.functions import json as J
 from tidepool.functions.time import utc_day_of_millis
 from tidepool.operators.patterns import DISCARDED, MATCHED, TIMED_OUT, classify_starts, with_next_event
 from tidepool.operators.watermark import is_late, with_watermark_before
+from tidepool.operators.ordering import quantile_bounds
+from tidepool.sources.tables import read_table
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records
 
 TABLE = "behaviour_records"
@@ -51,16 +53,27 @@ def timed_events(spark: SparkSession, folder: str) -> DataFrame:
     return decode(read_records(spark, folder, TABLE)).where(F.col("time").isNotNull())
 
 
-def with_lateness(events: DataFrame, buckets: int | None = None) -> DataFrame:
+def time_bounds(spark: SparkSession, folder: str, buckets: int | None = None) -> list[float]:
+    """Bucket bounds in epoch milliseconds, sketched from the record timestamps.
+
+    Record time is event time plus a short lag, so the same bounds balance both
+    the arrival-order scan and the event-time scan; the sketch reads one Parquet
+    column and parses no JSON."""
+    ts = read_table(spark, folder, TABLE).select((F.unix_micros("timestamp") / 1000).alias("_ms"))
+    return quantile_bounds(ts, "_ms", buckets)
+
+
+def with_lateness(events: DataFrame, bounds: list[float] | None = None) -> DataFrame:
     """Adds ``watermark`` (as the event arrived) and ``late``."""
-    staged = events.withColumn("_arrival_us", F.unix_micros("timestamp"))
-    out = with_watermark_before(staged, "time", ARRIVAL_ORDER, "_arrival_us", LATE_DELAY_MS, "watermark", buckets)
-    return out.drop("_arrival_us").withColumn("late", is_late("time", "watermark"))
+    staged = events.withColumn("_arrival_ms", F.unix_micros("timestamp") / 1000)
+    out = with_watermark_before(staged, "time", ARRIVAL_ORDER, "_arrival_ms", LATE_DELAY_MS, "watermark",
+                                bounds=bounds)
+    return out.drop("_arrival_ms").withColumn("late", is_late("time", "watermark"))
 
 
-def kept_events(spark: SparkSession, folder: str, buckets: int | None = None) -> DataFrame:
+def kept_events(spark: SparkSession, folder: str, bounds: list[float] | None = None) -> DataFrame:
     """Events that enter sequence detection: timed and not late."""
-    return with_lateness(timed_events(spark, folder), buckets).where(~F.col("late")).drop("watermark", "late")
+    return with_lateness(timed_events(spark, folder), bounds).where(~F.col("late")).drop("watermark", "late")
 
 
 def render_event(userid: Column, time: Column, behave: Column) -> Column:
@@ -74,20 +87,26 @@ def _is(kind: str, col: str = "behave") -> Column:
     return F.coalesce(F.col(col) == F.lit(kind), F.lit(False))
 
 
-def with_next(kept: DataFrame, keyed: bool, buckets: int | None = None) -> DataFrame:
+def with_next(kept: DataFrame, keyed: bool, bounds: list[float] | None = None) -> DataFrame:
     """Kept events with ``next_userid``, ``next_time`` and ``next_behave``: the next
     kept event of the same user (keyed) or of the whole stream."""
     if keyed:
         kept = kept.where(F.col("userid").isNotNull())
     keys = ["userid"] if keyed else []
-    return with_next_event(kept, keys, "time", TIE_COLS, ["userid", "time", "behave"], buckets)
+    return with_next_event(kept, keys, "time", TIE_COLS, ["userid", "time", "behave"], bounds=bounds)
+
+
+def next_events(spark: SparkSession, folder: str, keyed: bool) -> DataFrame:
+    """Kept events with their next kept event, sharing one cheap sketch for both scans."""
+    bounds = time_bounds(spark, folder)
+    return with_next(kept_events(spark, folder, bounds), keyed, bounds)
 
 
 # --- jobs -----------------------------------------------------------------
 
 def late_behaviour_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Events the watermark drops as too late, with the watermark they missed."""
-    out = with_lateness(timed_events(spark, folder))
+    out = with_lateness(timed_events(spark, folder), time_bounds(spark, folder))
     return out.where(F.col("late")).select(
         "partition", "offset", "time", F.col("watermark").cast("bigint").alias("watermark"))
 
@@ -104,7 +123,7 @@ def behaviour_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_then_pay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Unkeyed: every order immediately followed by a pay, rendered as the pay event."""
-    nx = with_next(kept_events(spark, folder), keyed=False)
+    nx = next_events(spark, folder, keyed=False)
     hits = nx.where(_is(START_KIND) & _is(NEXT_KIND, "next_behave"))
     return hits.select(
         F.col("userid").alias("start_userid"), F.col("time").alias("start_time"),
@@ -114,7 +133,7 @@ def order_then_pay_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_pay_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: every order whose next event of that user is a pay."""
-    nx = with_next(kept_events(spark, folder), keyed=True)
+    nx = next_events(spark, folder, keyed=True)
     hits = nx.where(_is(START_KIND) & _is(NEXT_KIND, "next_behave"))
     return hits.select(
         "userid", F.col("time").alias("start_time"), F.col("next_time").alias("time"),
@@ -122,7 +141,7 @@ def order_pay_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified_orders(spark: SparkSession, folder: str, keyed: bool, within: int | None) -> DataFrame:
-    nx = with_next(kept_events(spark, folder), keyed=keyed)
+    nx = next_events(spark, folder, keyed=keyed)
     starts = nx.where(_is(START_KIND))
     return classify_starts(starts, "time", "next_time", _is(NEXT_KIND, "next_behave"), within)
 
@@ -148,7 +167,7 @@ def order_then_pay_within(spark: SparkSession, folder: str, within: int = DEFAUL
 
 
 def _paid_orders(spark: SparkSession, folder: str) -> DataFrame:
-    nx = with_next(kept_events(spark, folder), keyed=True)
+    nx = next_events(spark, folder, keyed=True)
     return nx.withColumn("is_order", _is(START_KIND)).withColumn(
         "paid", _is(START_KIND) & _is(NEXT_KIND, "next_behave"))
 
@@ -176,7 +195,7 @@ def order_pay_latency_quantiles_approx(spark: SparkSession, folder: str, accurac
     """Per UTC day of the order: exact match count and approximate median and 95th
     percentile of the order-to-pay delay (values drawn from the data, rank error
     about 1/accuracy of the count)."""
-    nx = with_next(kept_events(spark, folder), keyed=True)
+    nx = next_events(spark, folder, keyed=True)
     m = nx.where(_is(START_KIND) & _is(NEXT_KIND, "next_behave")).withColumn(
         "delay", F.col("next_time") - F.col("time"))
     q = F.percentile_approx("delay", [0.5, 0.95], accuracy)

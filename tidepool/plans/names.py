@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.operators.changelog import upsert_changes
-from tidepool.operators.ordering import neighbour_in_order, quantile_bucket
+from tidepool.operators.ordering import bucket_of, neighbour_in_order, quantile_bounds
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records
 
@@ -123,7 +123,8 @@ def name_upsert_changelog(spark: SparkSession, folder: str) -> DataFrame:
     retracts the previous one and adds the new."""
     m = messages(spark, folder).where(F.col("id").isNotNull()).select("id", "name", *ARRIVAL_ORDER)
     m = m.withColumn("_arrival_us", F.unix_micros("timestamp"))
-    m = m.withColumn("_bucket", quantile_bucket(m, "_arrival_us"))
+    raw = read_table(spark, folder, TABLE).select(F.unix_micros("timestamp").alias("_arrival_us"))
+    m = m.withColumn("_bucket", bucket_of(F.col("_arrival_us"), quantile_bounds(raw, "_arrival_us")))
     prev = neighbour_in_order(m.withColumn("_present", F.lit(True)), ["id"], ARRIVAL_ORDER, "_bucket",
                               ["name", "_present"], "previous", "prev_")
     prev = prev.withColumn("_had_prev", F.coalesce(F.col("prev__present"), F.lit(False)))

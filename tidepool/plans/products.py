@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.time import day_key, hour_key, seconds_to_timestamp
+from tidepool.operators.ordering import quantile_bounds
 from tidepool.operators.watermark import with_watermark_before
+from tidepool.sources.tables import read_table
 from tidepool.session import new_work_dir, session_time_zone
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records, stream_records
 from tidepool.streaming import landing
@@ -101,7 +103,9 @@ def product_hour_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing hour: rows, late rows (5 s behind the largest earlier event
     time in arrival order), rows without an id, and distinct ids."""
     d = decoded_rows(spark, folder).withColumn("_arrival_us", F.unix_micros("timestamp"))
-    w = with_watermark_before(d, "log_ts", ARRIVAL_ORDER, "_arrival_us", F.expr(LATE_DELAY), "watermark")
+    raw = read_table(spark, folder, TABLE).select(F.unix_micros("timestamp").alias("_arrival_us"))
+    w = with_watermark_before(d, "log_ts", ARRIVAL_ORDER, "_arrival_us", F.expr(LATE_DELAY), "watermark",
+                              bounds=quantile_bounds(raw, "_arrival_us"))
     late = F.coalesce(F.col("log_ts") <= F.col("watermark"), F.lit(False))
     return w.groupBy("dt", "hour").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(late, 1)).alias("late_rows"),
