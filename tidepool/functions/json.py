@@ -8,7 +8,7 @@ integer or a quoted decimal integer that fits the type, anything else is NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -29,6 +29,16 @@ def parse_object(text: Column, fields: list[str]) -> Column:
     return F.from_json(text, text_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def with_parsed(df: DataFrame, text: Column, fields: list[str], name: str = "doc") -> DataFrame:
+    """Adds the parsed payload as struct column ``name``, parsed once per row.
+
+    The struct comes out of a one-element ``inline`` generator: filters on its
+    fields stay above the generator, so the optimizer cannot push them into the
+    scan's projection and parse the payload a second time there.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_object(text, fields).alias(name)))))
+
+
 def is_object(doc: Column) -> Column:
     """True when the parsed payload was a JSON object."""
     return doc.isNotNull() & doc.getField(CORRUPT).isNull()

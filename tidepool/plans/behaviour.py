@@ -31,16 +31,17 @@ DEFAULT_WITHIN_MS = 21_600_000
 # followed by the deadline.
 TIMEOUT_LABEL = "迟到，时间为："
 TIE_COLS = ["timestamp", "partition", "offset"]
+RECORD_COLS = ["value", "timestamp"]
 
 
 def decode(records: DataFrame) -> DataFrame:
     """``(topic, partition, offset, timestamp, raw, is_object, userid, time, behave)`` per record."""
-    raw = J.payload_text(F.col("value"))
-    doc = J.parse_object(raw, FIELDS)
+    staged = records.select("topic", "partition", "offset", "timestamp", J.payload_text(F.col("value")).alias("raw"))
+    parsed = J.with_parsed(staged, F.col("raw"), FIELDS)
+    doc = F.col("doc")
     obj = J.is_object(doc)
-    return records.select(
-        "topic", "partition", "offset", "timestamp",
-        raw.alias("raw"),
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "raw",
         obj.alias("is_object"),
         F.when(obj, doc.getField("userid")).alias("userid"),
         F.when(obj, J.integer_field(doc.getField("time"), "bigint")).alias("time"),
@@ -50,7 +51,7 @@ def decode(records: DataFrame) -> DataFrame:
 
 def timed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded events with a time, one per record."""
-    return decode(read_records(spark, folder, TABLE)).where(F.col("time").isNotNull())
+    return decode(read_records(spark, folder, TABLE, columns=RECORD_COLS)).where(F.col("time").isNotNull())
 
 
 def time_bounds(spark: SparkSession, folder: str, buckets: int | None = None) -> list[float]:
@@ -113,7 +114,7 @@ def late_behaviour_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def behaviour_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot enter sequence detection, with the first reason that applies."""
-    d = decode(read_records(spark, folder, TABLE))
+    d = decode(read_records(spark, folder, TABLE, columns=RECORD_COLS))
     reason = (F.when(F.col("raw").isNull(), F.lit("null_value"))
               .when(~F.col("is_object"), F.lit("not_an_object"))
               .when(F.col("time").isNull(), F.lit("no_time")))

@@ -29,14 +29,15 @@ FIELDS = ["id", "name"]
 def classify(records: DataFrame) -> DataFrame:
     """Adds ``raw``, ``id``, ``name`` and ``reason`` (NULL when strict decoding accepts the record)."""
     raw = J.payload_text(F.col("value"))
-    doc = J.parse_object(raw, FIELDS)
+    parsed = J.with_parsed(records.withColumn("raw", raw), F.col("raw"), FIELDS)
+    doc = F.col("doc")
     obj = J.is_object(doc)
     id_text = doc.getField("id")
-    reason = (F.when(raw.isNull(), F.lit("null_value"))
+    reason = (F.when(F.col("raw").isNull(), F.lit("null_value"))
               .when(~obj, F.lit("not_an_object"))
               .when(J.is_bad_integer(id_text, "int"), F.lit("bad_id")))
-    return records.select(
-        "*", raw.alias("raw"), reason.alias("reason"),
+    return parsed.select(
+        *records.columns, "raw", reason.alias("reason"),
         F.when(obj, J.integer_field(id_text, "int")).alias("id"),
         F.when(obj, doc.getField("name")).alias("name"))
 
@@ -54,14 +55,14 @@ def decode_strict(records: DataFrame) -> DataFrame:
 
 def messages(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Strictly decoded messages of one topic, each record once."""
-    return decode_strict(read_records(spark, folder, TABLE, [topic]))
+    return decode_strict(read_records(spark, folder, TABLE, [topic], columns=["value", "timestamp"]))
 
 
 # --- jobs -----------------------------------------------------------------
 
 def name_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Records strict decoding would reject, per topic, with the first reason that applies."""
-    c = classify(read_records(spark, folder, TABLE))
+    c = classify(read_records(spark, folder, TABLE, columns=["value"]))
     return c.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw")
 
 

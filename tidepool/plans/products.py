@@ -31,14 +31,15 @@ LANDED_SCHEMA = "id INT, name STRING, description STRING, dt STRING, hour STRING
 def decode(records: DataFrame, zone: str = "UTC", session_zone: str = "UTC") -> DataFrame:
     """Adds ``raw``, ``is_object``, ``id``, ``name``, ``description``, ``es``,
     ``log_ts``, ``dt`` and ``hour`` to topic records."""
-    raw = J.payload_text(F.col("value"))
-    doc = J.parse_object(raw, FIELDS)
+    staged = records.select("topic", "partition", "offset", "timestamp", J.payload_text(F.col("value")).alias("raw"))
+    parsed = J.with_parsed(staged, F.col("raw"), FIELDS)
+    doc = F.col("doc")
     obj = J.is_object(doc)
     es = F.when(obj, J.integer_field(doc.getField("es"), "bigint"))
     log_ts = seconds_to_timestamp(es)
-    return records.select(
+    return parsed.select(
         "topic", "partition", "offset", "timestamp",
-        raw.alias("raw"), obj.alias("is_object"),
+        "raw", obj.alias("is_object"),
         F.when(obj, J.integer_field(doc.getField("id"), "int")).alias("id"),
         F.when(obj, doc.getField("name")).alias("name"),
         F.when(obj, doc.getField("description")).alias("description"),
@@ -49,7 +50,7 @@ def decode(records: DataFrame, zone: str = "UTC", session_zone: str = "UTC") ->
 
 def decoded_rows(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Kept records (JSON objects), each once."""
-    d = decode(read_records(spark, folder, TABLE), zone, session_time_zone(spark))
+    d = decode(read_records(spark, folder, TABLE, columns=["value", "timestamp"]), zone, session_time_zone(spark))
     return d.where(F.col("is_object"))
 
 
@@ -94,7 +95,7 @@ def hourly_product_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Records that lenient decoding drops, with the reason and the raw text."""
-    d = decode(read_records(spark, folder, TABLE))
+    d = decode(read_records(spark, folder, TABLE, columns=["value", "timestamp"]))
     reason = F.when(F.col("raw").isNull(), F.lit("null_value")).otherwise(F.lit("not_an_object"))
     return d.where(~F.col("is_object")).select("topic", "partition", "offset", reason.alias("reason"), "raw")
 

@@ -19,22 +19,31 @@ RECORD_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset); redeliveries collapse.
 
-    A hash aggregate on the record id: partial aggregation map-side, and no key is
-    hot because offsets are unique within a topic partition.
+    A redelivery is an identical row, so ``distinct`` over the record id plus
+    the columns a job needs is exact. Every column is a grouping key, so Spark
+    runs a hash aggregate with map-side partial deduplication (``dropDuplicates``
+    would keep ``first`` of the binary payload, which forces a sort-based
+    aggregate). No key is hot: offsets are unique within a topic partition.
     """
-    return records.dropDuplicates(RECORD_ID)
+    keep = list(dict.fromkeys([*RECORD_ID, *(columns or [c for c in records.columns if c not in RECORD_ID])]))
+    return records.select(*keep).distinct()
 
 
-def read_records(spark: SparkSession, folder: str, name: str, topics: list[str] | None = None) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, name: str, topics: list[str] | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
     """Batch read of a topic dump, deduplicated, optionally restricted to topics
-    (the filter is pushed into the Parquet scan)."""
+    (the filter is pushed into the Parquet scan) and to the columns a job needs
+    (besides the record id)."""
     df = spark.read.parquet(table_path(folder, name))
     if topics is not None:
         df = df.where(F.col("topic").isin(topics))
-    return distinct_records(df)
+    return distinct_records(df, columns)
 
 
 def stream_records(spark: SparkSession, folder: str, name: str, topics: list[str] | None = None,
