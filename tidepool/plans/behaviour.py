@@ -324,3 +324,30 @@ SELECT userid, count(*) AS events, count(*) FILTER (WHERE behave = 'order') AS o
        min("time") AS first_time, max("time") AS last_time
 FROM per_user GROUP BY userid
 """
+
+
+# The event kinds the behaviour stream is meant to carry.
+CANONICAL_KINDS = ["view", "cart", "order", "pay", "refund"]
+# Zero-width and byte-order characters that make a kind look right but fail an exact match.
+INVISIBLE = "[\u200b\u200c\u200d\u2060\ufeff]"
+
+
+def behaviour_kind_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw kind text of the timed events with its count, whether it
+    is one of the canonical kinds exactly, and its normalised form (trimmed, lower
+    case, invisible characters removed): kinds that normalise to a canonical one
+    but are not exact silently break order-then-pay matching."""
+    ev = timed_events(spark, folder)
+    norm = F.lower(F.trim(F.regexp_replace(F.col("behave"), INVISIBLE, "")))
+    out = ev.groupBy("behave").agg(F.count(F.lit(1)).alias("events"))
+    return out.select("behave", "events",
+                      F.coalesce(F.col("behave").isin(CANONICAL_KINDS), F.lit(False)).alias("canonical"),
+                      F.regexp_replace(norm, r"^\s+|\s+$", "").alias("normalized"))
+
+
+BEHAVIOUR_KIND_QUALITY_SQL = _DUCK_EVENTS + """
+SELECT behave, count(*) AS events, coalesce(behave IN ('view', 'cart', 'order', 'pay', 'refund'), false) AS canonical,
+       regexp_replace(lower(trim(regexp_replace(behave, '""" + INVISIBLE + """', '', 'g'))),
+                      '^\\s+|\\s+$', '', 'g') AS normalized
+FROM timed GROUP BY behave
+"""

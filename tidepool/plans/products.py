@@ -246,3 +246,23 @@ def hourly_parquet_backfill(spark: SparkSession, folder: str, start: tuple[str,
 
 
 HOURLY_PARQUET_BACKFILL_SQL = PRODUCTS_TO_HOURLY_PARQUET_SQL
+
+
+def product_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Product log rows whose event time is at or behind the 5 s watermark when
+    they arrive (they are still landed): record id, product id, event time and the
+    watermark they missed."""
+    d = decoded_rows(spark, folder).withColumn("_arrival_us", F.unix_micros("timestamp"))
+    raw = read_table(spark, folder, TABLE).select(F.unix_micros("timestamp").alias("_arrival_us"))
+    w = with_watermark_before(d, "log_ts", ARRIVAL_ORDER, "_arrival_us", F.expr(LATE_DELAY), "watermark",
+                              bounds=quantile_bounds(raw, "_arrival_us"))
+    return (w.where(F.col("log_ts") <= F.col("watermark"))
+            .select("topic", "partition", "offset", "id", "log_ts", "watermark"))
+
+
+PRODUCT_LATE_ROWS_SQL = _DUCK_PRODUCTS + """
+SELECT topic, "partition", "offset", id, log_ts, watermark FROM (
+  SELECT *, max(log_ts) OVER (ORDER BY "timestamp", "partition", "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
+  FROM kept) WHERE log_ts <= watermark
+"""

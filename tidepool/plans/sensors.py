@@ -236,3 +236,46 @@ SELECT * FROM (
   UNION ALL SELECT file, line_no, true, 1, id, now_l[1] FROM pooled
   UNION ALL SELECT file, line_no, true, 2, id, now_l[2] FROM pooled) WHERE v IS NOT NULL
 """
+
+
+def hourly_partials(r: DataFrame) -> DataFrame:
+    """Hourly partial aggregates of readings per (sensor, node, UTC hour): the sum
+    and count of temperatures and the two largest positive ones. ``node`` is the
+    file's base name; readings with a time outside the years 1 to 9999 fall in a
+    NULL hour."""
+    from tidepool.functions.time import seconds_to_timestamp
+    staged = r.select(
+        F.col("id").alias("sensor_id"), F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?$", 1).alias("node"),
+        seconds_to_timestamp(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))).alias("window_start"), "temp")
+    keys = ["sensor_id", "node", "window_start"]
+    sums = staged.groupBy(*keys).agg(F.sum("temp").alias("temp_sum"), F.count("temp").alias("temp_count"))
+    tops = top_k(staged, keys, "temp", 2, True).groupBy(*keys).agg(
+        F.max(F.when(F.col("rank") == 1, F.col("v"))).alias("top_first"),
+        F.max(F.when(F.col("rank") == 2, F.col("v"))).alias("top_second"))
+    on = [sums[k].eqNullSafe(tops[k]) for k in keys]
+    out = sums.join(tops, on[0] & on[1] & on[2], "left")
+    return out.select(*[sums[k] for k in keys], "temp_sum", "temp_count", "top_first", "top_second")
+
+
+def sensor_hourly_partials(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:
+    """Hourly partial sums, counts and top-two per sensor and node from the sensor
+    lines: the stored-partials input that the rollup jobs merge."""
+    return hourly_partials(readings(spark, folder, on_bad_line))
+
+
+SENSOR_HOURLY_PARTIALS_SQL = _DUCK_READINGS + r"""
+, staged AS (
+  SELECT id AS sensor_id, regexp_extract(file, '([^/]+?)(\.[^./]*)?$', 1) AS node,
+         CASE WHEN ts - (ts % 3600 + 3600) % 3600 BETWEEN -62135596800 AND 253402300799
+              THEN to_timestamp(ts - (ts % 3600 + 3600) % 3600) END AS window_start, temp
+  FROM readings)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, node, window_start ORDER BY temp DESC) AS r
+  FROM staged WHERE temp > 0 AND NOT isnan(temp))
+SELECT s.sensor_id, s.node, s.window_start, sum(s.temp) AS temp_sum, count(s.temp) AS temp_count,
+       (SELECT max(temp) FROM ranked x WHERE x.r = 1 AND x.sensor_id = s.sensor_id AND x.node = s.node
+          AND x.window_start IS NOT DISTINCT FROM s.window_start) AS top_first,
+       (SELECT max(temp) FROM ranked x WHERE x.r = 2 AND x.sensor_id = s.sensor_id AND x.node = s.node
+          AND x.window_start IS NOT DISTINCT FROM s.window_start) AS top_second
+FROM staged s GROUP BY s.sensor_id, s.node, s.window_start
+"""
