@@ -18,8 +18,6 @@ share a bucket and every chunk is a contiguous stretch of its group's order.
 from __future__ import annotations
 
 import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,10 +65,6 @@ def quantile_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
     return bucket_of(F.col(order_col), quantile_bounds(df, order_col, buckets, relative_error))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def previous_max(df: DataFrame, value_col: str, order_cols: list[str], bucket_col: str,
                  out_col: str) -> DataFrame:
     """Adds ``out_col`` = max of ``value_col`` over all rows strictly earlier in
@@ -95,9 +89,13 @@ def neighbour_in_order(df: DataFrame, group_cols: list[str], order_cols: list[st
     """Adds ``<prefix><c>`` for each fetched column: its value on the next (or
     previous) row of the same group in ``order_cols`` order, NULL at the end.
 
-    ``group_cols`` may be empty for one unkeyed sequence. Inside a chunk this is
-    ``lead``/``lag``; at a chunk's edge the neighbour is the first (last) row of
-    the group's next (previous) non-empty chunk, from a per-chunk summary.
+    ``group_cols`` may be empty for one unkeyed sequence; group and bucket values
+    must not be NULL. Inside a chunk this is ``lead``/``lag``; at a chunk's edge
+    the neighbour is the first (last) row of the group's next (previous)
+    non-empty chunk. Those edge rows come from a per-chunk ``min_by``/``max_by``
+    aggregate, partially aggregated before its shuffle, so only one row per chunk
+    and map task moves. The final equi-join on (group, bucket) keeps the
+    window's partitioning, so the rows are not shuffled again.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction is 'next' or 'previous'")
@@ -105,19 +103,16 @@ def neighbour_in_order(df: DataFrame, group_cols: list[str], order_cols: list[st
     keys = list(group_cols) + [bucket_col]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     fetched = F.struct(*[F.col(c) for c in fetch_cols])
-    order_key = F.struct(*[F.col(c) for c in order_cols])
     step = F.lead if direction == "next" else F.lag
+    order_key = F.struct(*[F.col(c) for c in order_cols])
     edge_pick = F.min_by if direction == "next" else F.max_by
-
     inner = (df.withColumn("_nb", step(fetched).over(w))
-             .withColumn("_at_edge", step(F.lit(1)).over(w).isNull()))
+             .withColumn("_leave", step(F.lit(1)).over(w).isNull()))
     edges = df.groupBy(*keys).agg(edge_pick(fetched, order_key).alias("_edge"))
     chunk_w = Window.partitionBy(*group_cols).orderBy(bucket_col) if group_cols else Window.orderBy(bucket_col)
     across = edges.select(*keys, step("_edge").over(chunk_w).alias("_across"))
-    across = across.select(*[F.col(k).alias("_k_" + k) for k in keys], "_across")
-    on = reduce(lambda a, b: a & b, [inner[k].eqNullSafe(across["_k_" + k]) for k in keys])
-    joined = inner.join(across, on, "left")
-    nb = F.when(F.col("_at_edge"), F.col("_across")).otherwise(F.col("_nb"))
+    joined = inner.join(across, keys, "left")
+    nb = F.when(F.col("_leave"), F.col("_across")).otherwise(F.col("_nb"))
     return joined.select(*[F.col(c) for c in df.columns],
                          *[nb.getField(c).alias(prefix + c) for c in fetch_cols])
 
@@ -148,7 +143,8 @@ def running_top2(df: DataFrame, group_cols: list[str], order_cols: list[str], bu
                  before_first_out: str | None = None, before_second_out: str | None = None) -> DataFrame:
     """Adds the largest and second largest non-null ``value_col`` over the group's
     rows up to and including each row; equal values fill both places. Optionally
-    also the pair as it stood just before the row.
+    also the pair as it stood just before the row. Group and bucket values must
+    not be NULL.
 
     Max is exact in any grouping, so the two-level form gives exactly the result
     of one sequential scan.
@@ -164,9 +160,8 @@ def running_top2(df: DataFrame, group_cols: list[str], order_cols: list[str], bu
     pw = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy(bucket_col, "_slot")
     carry = (pooled.withColumn("_carry", F.lag(F.struct("_pf", "_ps")).over(pw))
              .where(F.col("_slot") == 0)
-             .select(*[F.col(k).alias("_k_" + k) for k in keys], "_carry"))
-    on = reduce(lambda a, b: a & b, [inner[k].eqNullSafe(carry["_k_" + k]) for k in keys])
-    joined = inner.join(carry, on, "left")
+             .select(*keys, "_carry"))
+    joined = inner.join(carry, keys, "left")
     cf, cs = F.col("_carry._pf"), F.col("_carry._ps")
     first, second = _top2_merge(cf, cs, F.col("_f"), F.col("_s"))
     extra = []
