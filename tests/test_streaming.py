@@ -146,3 +146,22 @@ def test_event_behind_watermark_is_dropped(spark):
     got = _settled(spark, events, [[0, 1], [2], [3]], keyed=True, within=None)
     rows = {(r.start_time - BASE, r.status, r.next_behave) for r in got.collect()}
     assert rows == {(10000, "discarded", "view")}
+
+
+def test_hash_stream_over_text_files_equals_batch(spark):
+    from tidepool.plans.sensors import id_hashes
+    from tidepool.sources import sensor_text
+    folder = tempfile.mkdtemp(prefix="sensor-text-")
+    days = {"2019-01-17": ["sensor_1,1547718199,35.8", "sensor_6,1547718201,15.4", "bad line"],
+            "2019-01-18": ["sensor_7,1547718202,6.7", "a😀_b,1547718203,1.0", ""]}
+    for i, (day, lines) in enumerate(sorted(days.items())):
+        path = os.path.join(folder, f"{day}.csv")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _run(jobs.sensor_id_hashes_stream(sensor_text.stream_lines(spark, folder, 1), "skip"), out, ckpt)
+    got = spark.read.parquet(out)
+    want = id_hashes(sensor_text.decode(sensor_text.read_lines(spark, folder), "skip"))
+    assert got.count() == 4
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
