@@ -165,3 +165,18 @@ def test_hash_stream_over_text_files_equals_batch(spark):
     want = id_hashes(sensor_text.decode(sensor_text.read_lines(spark, folder), "skip"))
     assert got.count() == 4
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_timeouts_go_to_their_own_sink(spark):
+    from tidepool.sinks.targets import ParquetTarget
+    folder = _records_folder(_with_sentinel(SAMPLE), [[0, 1, 2], [3, 4, 5], [6]])
+    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    matches, timeouts = ParquetTarget(tempfile.mkdtemp()), ParquetTarget(tempfile.mkdtemp())
+    q = jobs.start_alerts_with_side_output(jobs.order_pay_stream(records, keyed=False, within=3000), matches,
+                                           timeouts, tempfile.mkdtemp(), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    got_m = {r.start_userid for r in matches.read(spark, "start_userid STRING, status STRING").collect()}
+    got_t = {(r.start_userid, r.end_time - BASE)
+             for r in timeouts.read(spark, "start_userid STRING, end_time BIGINT").collect()}
+    assert got_m == {"5"} and got_t == {("1", 3000), ("3", 10000)}

@@ -86,3 +86,20 @@ def sensor_id_hashes_stream(lines: DataFrame, on_bad_line: str = "fail", factor:
     """Append-only stream of readings with the hash of their sensor id."""
     from tidepool.plans.sensors import id_hashes
     return id_hashes(sensor_readings(lines, on_bad_line), factor)
+
+
+def start_alerts_with_side_output(settled: DataFrame, matches_target, timeouts_target, checkpoint_path: str,
+                                  trigger: dict | None = None):
+    """Write settled orders to two targets in one ``foreachBatch``: matched orders
+    (the alert stream) and timed-out orders (the side output). Both targets drop
+    an earlier attempt of a replayed batch, so the split is exact per batch."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            matches_target.append(batch.where(F.col("status") == B.MATCHED), batch_id)
+            timeouts_target.append(batch.where(F.col("status") == B.TIMED_OUT), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = settled.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
