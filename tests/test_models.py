@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tidepool.plans import behaviour as B
 from tidepool.plans import models as M

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.time import utc_day
 from tidepool.operators.changelog import mean_changes, running_mean
 from tidepool.operators.means import order_free_sum, safe_mean
-from tidepool.operators.topk import rankable
 from tidepool.sources.tables import read_table
 
 PARTIALS = "sensor_partials"
