@@ -17,31 +17,25 @@ def same_value(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def running_mean(df: DataFrame, key_cols: list[str], order_cols: list[str], signed_value: Column,
-                 weight: Column, mean_out: str = "mean") -> DataFrame:
-    """Adds the running mean per key, sum(signed_value) / sum(weight), after each
-    row in order; NULL while the weight sum is 0 or less.
-
-    The sums accumulate row by row in order, exactly as a per-key accumulator
-    (sum += v; count += 1) does, so the batch result equals the stream result
-    bit for bit. Each key is one ordered scan.
-    """
-    w = Window.partitionBy(*key_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
-                                                                       Window.currentRow)
-    s = F.sum(signed_value).over(w)
-    n = F.sum(weight).over(w)
-    return df.withColumn(mean_out, F.when(n > 0, s / n))
-
-
 def mean_changes(df: DataFrame, key_cols: list[str], order_cols: list[str], mean_col: str,
-                 emit_first_null: bool = False) -> DataFrame:
+                 bucket_col: str | None = None) -> DataFrame:
     """One row per emitted change: the old mean retracted (if it was not NULL) and
     the new one added (if not NULL), whenever the mean differs from the row before
-    (NaN equals NaN). Output adds ``is_add`` and ``value`` to the row's columns."""
-    w = Window.partitionBy(*key_cols).orderBy(*order_cols)
-    prev = F.lag(mean_col).over(w)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    staged = df.withColumn("_prev", prev).withColumn("_first", first)
+    (NaN equals NaN). Output adds ``is_add`` and ``value`` to the row's columns.
+
+    With ``bucket_col`` (monotone in the order), the previous row comes from the
+    bucketed scan, so no key is one task; without it, from a per-key ``lag``."""
+    if bucket_col is not None:
+        from tidepool.operators.ordering import neighbour_in_order
+        staged = neighbour_in_order(df.withColumn("_row", F.lit(True)), key_cols, order_cols, bucket_col,
+                                    [mean_col, "_row"], "previous", "_p_")
+        staged = (staged.withColumn("_prev", F.col("_p_" + mean_col))
+                  .withColumn("_first", F.col("_p__row").isNull())
+                  .drop("_row", "_p__row", "_p_" + mean_col))
+    else:
+        w = Window.partitionBy(*key_cols).orderBy(*order_cols)
+        staged = (df.withColumn("_prev", F.lag(mean_col).over(w))
+                  .withColumn("_first", F.lag(F.lit(1)).over(w).isNull()))
     changed = F.col("_first") | ~same_value(F.col(mean_col), F.col("_prev"))
     retract = F.when(~F.col("_first") & F.col("_prev").isNotNull(),
                      F.struct(F.lit(False).alias("is_add"), F.col("_prev").alias("value")))

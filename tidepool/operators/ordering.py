@@ -170,3 +170,26 @@ def running_top2(df: DataFrame, group_cols: list[str], order_cols: list[str], bu
         extra = [bf.alias(before_first_out or "_bf"), bs.alias(before_second_out or "_bs")]
     return joined.select(*[F.col(c) for c in df.columns], first.alias(first_out), second.alias(second_out),
                          *extra)
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], bucket_col: str,
+                 values: dict[str, Column]) -> DataFrame:
+    """Adds, for each named value, its sum over the group's rows up to and
+    including each row. Inside a chunk it is a running window sum; each chunk
+    adds the total of the group's earlier chunks. Exact for integers and
+    decimals, whose sums do not depend on grouping. Group and bucket values must
+    not be NULL."""
+    keys = list(group_cols) + [bucket_col]
+    staged = df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
+    upto = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = staged.select("*", *[F.sum(f"_v_{n}").over(upto).alias(f"_in_{n}") for n in values])
+    totals = staged.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    before = ((Window.partitionBy(*group_cols) if group_cols else Window).orderBy(bucket_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = totals.select(*keys, *[F.sum(f"_t_{n}").over(before).alias(f"_c_{n}") for n in values])
+    joined = inner.join(carry, keys, "left")
+    # carries are cast back to the running-sum type, so adding them never rescales a decimal
+    types = {n: joined.schema[f"_in_{n}"].dataType for n in values}
+    return joined.select(*[F.col(c) for c in df.columns],
+                         *[(F.coalesce(F.col(f"_c_{n}").cast(types[n]), F.lit(0).cast(types[n]))
+                            + F.coalesce(F.col(f"_in_{n}"), F.lit(0).cast(types[n]))).alias(n) for n in values])

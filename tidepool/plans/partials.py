@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import utc_day
-from tidepool.operators.changelog import mean_changes, running_mean
-from tidepool.operators.means import order_free_sum, safe_mean
+from tidepool.operators.changelog import mean_changes
+from tidepool.operators.ordering import quantile_bucket
+from tidepool.operators.means import order_free_sum, running_mean_exact, safe_mean
 from tidepool.sources.tables import read_table
 
 PARTIALS = "sensor_partials"
@@ -80,11 +81,13 @@ def mean_over_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_feed_mean_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Replays the feed in ``seq`` order and emits every change of a sensor's mean
-    as a retraction of the old value and an addition of the new one."""
+    as a retraction of the old value and an addition of the new one. Running sums
+    are exact decimals over balanced ``seq`` chunks (no sensor is one task)."""
     c = read_table(spark, folder, CHANGES).where(F.col("temp").isNotNull())
     sign = F.when(F.col("is_add"), F.lit(1)).otherwise(F.lit(-1))
-    m = running_mean(c, ["sensor_id"], ["seq"], F.col("temp") * sign, sign, "mean")
-    ch = mean_changes(m.drop("is_add"), ["sensor_id"], ["seq"], "mean")
+    c = c.withColumn("_bucket", quantile_bucket(c, "seq"))
+    m = running_mean_exact(c, ["sensor_id"], ["seq"], "_bucket", F.col("temp") * sign, sign, "mean")
+    ch = mean_changes(m.drop("is_add"), ["sensor_id"], ["seq"], "mean", bucket_col="_bucket")
     return ch.select("seq", "is_add", "sensor_id", F.col("value").alias("mean"))
 
 
@@ -129,14 +132,17 @@ FROM reading_changes WHERE temp IS NOT NULL GROUP BY sensor_id
 CHANGE_FEED_MEAN_CHANGELOG_SQL = """
 WITH c AS (SELECT *, CASE WHEN is_add THEN 1 ELSE -1 END AS sgn FROM reading_changes WHERE temp IS NOT NULL)
 , m AS (
-  SELECT seq, sensor_id,
-    CASE WHEN sum(sgn) OVER w > 0
-         THEN list_reduce(list(temp * sgn) OVER w, lambda a, b: a + b) / sum(sgn) OVER w END AS mean
-  FROM c WINDOW w AS (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  SELECT seq, sensor_id, s, n, CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n END AS mean FROM (
+    SELECT seq, sensor_id, sum(CAST(temp AS DECIMAL(38, 18)) * sgn) OVER w AS s, sum(sgn) OVER w AS n
+    FROM c WINDOW w AS (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 ), r AS (
   SELECT *, lag(mean) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev,
+         lag(s) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev_s,
+         lag(n) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev_n,
          row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS k FROM m
-), changed AS (SELECT * FROM r WHERE k = 1 OR mean IS DISTINCT FROM prev)
+), changed AS (
+  SELECT * FROM r WHERE k = 1 OR (mean IS NULL) <> (prev IS NULL)
+                    OR (mean IS NOT NULL AND s * prev_n <> prev_s * n))
 SELECT seq, false AS is_add, sensor_id, prev AS mean FROM changed WHERE k > 1 AND prev IS NOT NULL
 UNION ALL
 SELECT seq, true AS is_add, sensor_id, mean FROM changed WHERE mean IS NOT NULL

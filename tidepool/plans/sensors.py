@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.strings import split_tokens, string_hash, utf16_length
-from tidepool.operators.changelog import mean_changes, running_mean, top2_changes
+from tidepool.operators.changelog import mean_changes, top2_changes
+from tidepool.operators.means import running_mean_exact
 from tidepool.operators.ordering import running_top2
 from tidepool.operators.topk import rankable, top_k
 from tidepool.sources import sensor_text
@@ -94,9 +95,13 @@ def sensor_top2_final(spark: SparkSession, folder: str, on_bad_line: str = "skip
 
 
 def mean_changelog(r: DataFrame) -> DataFrame:
-    """Running mean per sensor of readings ``(file, line_no, id, temp)`` as a changelog."""
-    m = running_mean(r, ["id"], ARRIVAL, F.col("temp"), F.lit(1), "avg")
-    ch = mean_changes(m, ["id"], ARRIVAL, "avg")
+    """Running mean per sensor of readings ``(file, line_no, id, temp)`` as a changelog.
+
+    The running mean comes from exact decimal prefix sums over (sensor, file)
+    chunks, so a hot sensor is spread over many tasks; a mean counts as unchanged
+    exactly when it is numerically equal to the previous one."""
+    m = running_mean_exact(r, ["id"], ARRIVAL, "file", F.col("temp"), F.lit(1), "avg")
+    ch = mean_changes(m, ["id"], ARRIVAL, "avg", bucket_col="file")
     return ch.select("file", "line_no", "is_add", "id", F.col("value").alias("avg"))
 
 
@@ -205,21 +210,34 @@ FROM readings GROUP BY id, ts, temp
 """
 
 SENSOR_MEAN_CHANGELOG_SQL = _DUCK_READINGS + """
+, x AS (
+  SELECT *, CASE WHEN isnan(temp) OR isinf(temp) THEN NULL ELSE CAST(temp AS DECIMAL(38, 18)) END AS d,
+         CASE WHEN isnan(temp) THEN 1 ELSE 0 END AS is_nan,
+         CASE WHEN temp = 'inf'::DOUBLE THEN 1 ELSE 0 END AS is_pinf,
+         CASE WHEN temp = '-inf'::DOUBLE THEN 1 ELSE 0 END AS is_ninf
+  FROM readings)
+, sums AS (
+  SELECT file, line_no, id, coalesce(sum(d) OVER w, 0) AS s, count(*) OVER w AS n, sum(is_nan) OVER w AS nn,
+         sum(is_pinf) OVER w AS pi, sum(is_ninf) OVER w AS ni
+  FROM x WINDOW w AS (PARTITION BY id ORDER BY file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 , running AS (
-  SELECT file, line_no, id, avg,
-         lag(avg) OVER (PARTITION BY id ORDER BY file, line_no) AS prev,
-         row_number() OVER (PARTITION BY id ORDER BY file, line_no) AS k
-  FROM (SELECT *, list_reduce(list(temp) OVER (PARTITION BY id ORDER BY file, line_no
-                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), lambda a, b: a + b)
-                  / count(*) OVER (PARTITION BY id ORDER BY file, line_no
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS avg FROM readings)
-)
-SELECT file, line_no, false AS is_add, id, prev AS avg FROM running
-  WHERE k > 1 AND NOT (avg = prev OR (isnan(avg) AND isnan(prev)))
+  SELECT *, nn > 0 OR pi > 0 OR ni > 0 AS special,
+         CASE WHEN nn > 0 OR (pi > 0 AND ni > 0) THEN 'nan'::DOUBLE WHEN pi > 0 THEN 'inf'::DOUBLE
+              WHEN ni > 0 THEN '-inf'::DOUBLE ELSE CAST(s AS DOUBLE) / n END AS avg
+  FROM sums)
+, changed AS (
+  SELECT *, lag(avg) OVER o AS prev, lag(s) OVER o AS prev_s, lag(n) OVER o AS prev_n,
+         lag(special) OVER o AS prev_special, row_number() OVER o AS k
+  FROM running WINDOW o AS (PARTITION BY id ORDER BY file, line_no))
+, emitted AS (
+  SELECT * FROM changed
+  WHERE k = 1 OR CASE WHEN special OR prev_special THEN avg IS DISTINCT FROM prev ELSE s * prev_n <> prev_s * n END)
+SELECT file, line_no, false AS is_add, id, prev AS avg FROM emitted WHERE k > 1
 UNION ALL
-SELECT file, line_no, true AS is_add, id, avg FROM running
-  WHERE k = 1 OR NOT (avg = prev OR (isnan(avg) AND isnan(prev)))
+SELECT file, line_no, true AS is_add, id, avg FROM emitted
 """
+# Sums are exact decimals; a finite mean is unchanged when s/n = prev_s/prev_n, checked by
+# cross-multiplying. NaN and infinities are tracked as running counts.
 
 SENSOR_TOP2_CHANGELOG_SQL = _DUCK_READINGS + """
 , pooled AS (

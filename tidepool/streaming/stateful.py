@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+from decimal import ROUND_HALF_UP, Decimal, getcontext
 from typing import Iterator
 
 import pandas as pd
@@ -32,22 +33,53 @@ def _same(a, b) -> bool:
     return a == b or (math.isnan(a) and math.isnan(b))
 
 
+_SCALE = Decimal(1).scaleb(-18)
+_EXACT_LIMIT = 1e9
+
+
+def _exact(v: float) -> Decimal:
+    """A double as the 18-place decimal Spark's cast gives (shortest text form, half up)."""
+    return Decimal(repr(v)).quantize(_SCALE, rounding=ROUND_HALF_UP)
+
+
+def _exact_mean(total: Decimal, weight: int, nans: int, pinf: int, ninf: int, big: float):
+    """The running mean as ``running_mean_exact`` computes it in batch."""
+    if weight <= 0:
+        return None
+    if nans > 0 or (pinf > 0 and ninf > 0):
+        return float("nan")
+    if pinf > 0:
+        return float("inf")
+    if ninf > 0:
+        return float("-inf")
+    if big != 0.0:
+        return (float(total) + big) / weight
+    return float((total / Decimal(weight)).quantize(_SCALE, rounding=ROUND_HALF_UP))
+
+
 def mean_changelog_stream(rows: DataFrame, key_col: str, order_cols: list[str], value_col: str,
                           weight_col: str | None, out_schema: str, carry_cols: list[str],
                           mean_name: str = "mean") -> DataFrame:
     """Running mean per key as a changelog: ``(*carry_cols, is_add, key, mean)``.
 
-    The state holds the running sum and weight and the last emitted mean. A row
-    whose new mean equals the old one (NaN equals NaN) emits nothing; otherwise
-    the old mean is retracted (if it was not NULL) and the new one added (if not NULL).
-    pandas cannot tell NaN from NULL on the way back to Spark, so a NaN mean
-    travels as a flag and is restored after the state function.
+    The state holds the exact decimal running sum, the weight, counts of NaN and
+    infinite values, and the last emitted mean; the mean is computed exactly as
+    the batch job does. A row whose new mean equals the old one (NaN equals NaN)
+    emits nothing; otherwise the old mean is retracted (if it was not NULL) and
+    the new one added (if not NULL). pandas cannot tell NaN from NULL on the way
+    back to Spark, so a NaN mean travels as a flag and is restored afterwards.
     """
-    state_schema = "total DOUBLE, weight BIGINT, mean DOUBLE, seen BOOLEAN"
+    state_schema = ("total STRING, weight BIGINT, nans BIGINT, pinf BIGINT, ninf BIGINT, big DOUBLE, "
+                    "mean DOUBLE, seen BOOLEAN")
     flagged_schema = out_schema + ", _nan BOOLEAN"
 
     def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, weight, mean, seen = state.get if state.exists else (0.0, 0, None, False)
+        getcontext().prec = 80
+        if state.exists:
+            t, weight, nans, pinf, ninf, big, mean, seen = state.get
+            total = Decimal(t)
+        else:
+            total, weight, nans, pinf, ninf, big, mean, seen = Decimal(0), 0, 0, 0, 0, 0.0, None, False
         out = []
         frames = [p for p in pdfs if len(p)]
         if not frames:
@@ -55,11 +87,19 @@ def mean_changelog_stream(rows: DataFrame, key_col: str, order_cols: list[str],
         batch = pd.concat(frames).sort_values(order_cols, kind="mergesort")
         for rec in batch.itertuples(index=False):
             r = rec._asdict()
-            v = r[value_col]
-            w = 1 if weight_col is None else int(r[weight_col])
-            total = total + v
-            weight = weight + w
-            new = total / weight if weight > 0 else None
+            v = float(r[value_col])
+            weight += 1 if weight_col is None else int(r[weight_col])
+            if math.isnan(v):
+                nans += 1
+            elif v == math.inf:
+                pinf += 1
+            elif v == -math.inf:
+                ninf += 1
+            elif abs(v) >= _EXACT_LIMIT:
+                big += v
+            else:
+                total += _exact(v)
+            new = _exact_mean(total, weight, nans, pinf, ninf, big)
             if not seen or not _same(new, mean):
                 carry = [r[c] for c in carry_cols]
                 if seen and mean is not None:
@@ -67,7 +107,7 @@ def mean_changelog_stream(rows: DataFrame, key_col: str, order_cols: list[str],
                 if new is not None:
                     out.append((*carry, True, key[0], new, math.isnan(new)))
             mean, seen = new, True
-        state.update((total, weight, mean, seen))
+        state.update((str(total), weight, nans, pinf, ninf, big, mean, seen))
         if out:
             yield pd.DataFrame(out, columns=[*carry_cols, "is_add", key_col, mean_name, "_nan"])
 
