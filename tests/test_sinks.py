@@ -80,3 +80,23 @@ def test_parquet_target_replaces_a_replayed_batch(spark):
     target.append(df, 3)
     target.append(df.limit(1), 4)
     assert target.read(spark, "name STRING").count() == 3
+
+
+def test_checkpoint_tables_read_real_spark_checkpoints(spark, sf001):
+    from tidepool.plans.checkpoints import committed_offsets
+    from tidepool.sources import checkpoints as C
+    src = tempfile.mkdtemp()
+    t = pq.read_table(os.path.join(sf001, "product_log_records.parquet"))
+    pq.write_table(t.slice(0, 100), os.path.join(src, "a.parquet"))
+    pq.write_table(t.slice(100, 100), os.path.join(src, "b.parquet"))
+    work = tempfile.mkdtemp()
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    q = landing.start_hourly_landing(spark, stream, P.decode, os.path.join(work, "table"),
+                                     os.path.join(work, "ckpt"), trigger={"availableNow": True})
+    q.awaitTermination()
+    files = C.files_table(spark, os.path.join(work, "ckpt"))
+    assert {"metadata", "offsets/0", "commits/0"} <= {r.path for r in files.select("path").collect()}
+    got = committed_offsets(files).collect()
+    # a file source saves its position in the source log as logOffset
+    assert got and all(r.topic is None and r.partition is None for r in got)
+    assert max(r.next_offset for r in got) >= 1

@@ -30,13 +30,17 @@ def _topics(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def checkpoint_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved source offsets of every committed batch of every checkpoint."""
-    files = _files(spark, folder)
+def committed_offsets(files: DataFrame) -> DataFrame:
+    """Source offsets of every committed batch in a table of checkpoint files."""
     done = C.committed(C.batches(files), C.commits(files))
     return C.offset_entries(done)
 
 
+def checkpoint_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved source offsets of every committed batch of every checkpoint."""
+    return committed_offsets(_files(spark, folder))
+
+
 def checkpoint_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per planned batch: commit state, watermarks, time, sources, run id, stateful operators."""
     files = _files(spark, folder)
