@@ -100,3 +100,14 @@ def test_checkpoint_tables_read_real_spark_checkpoints(spark, sf001):
     # a file source saves its position in the source log as logOffset
     assert got and all(r.topic is None and r.partition is None for r in got)
     assert max(r.next_offset for r in got) >= 1
+
+
+def test_landing_and_quarantine_account_for_every_record_once(spark, odd):
+    table, quarantine = P.land(spark, odd, with_quarantine=True)
+    landed = P.read_landed(spark, table).count()
+    q = quarantine.read(spark, "topic STRING, partition INT, offset BIGINT, reason STRING, raw STRING")
+    assert q.select("topic", "partition", "offset").exceptAll(
+        P.product_decode_quarantine(spark, odd).select("topic", "partition", "offset")).count() == 0
+    distinct = spark.read.parquet(os.path.join(odd, "product_log_records.parquet")).select(
+        "topic", "partition", "offset").distinct().count()
+    assert landed + q.count() == distinct

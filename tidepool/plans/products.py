@@ -60,18 +60,21 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select("id", "name", "description", "dt", "hour")
 
 
-def land(spark: SparkSession, folder: str, zone: str = "UTC") -> str:
+def land(spark: SparkSession, folder: str, zone: str = "UTC", with_quarantine: bool = False):
     """Streams the product topic dump in ``folder`` into a new hourly table under
-    the checkpoint root, until the input is consumed; returns the table path."""
+    the checkpoint root, until the input is consumed; returns the table path (and
+    the quarantine table path when asked for)."""
+    from tidepool.sinks.targets import ParquetTarget
     work = new_work_dir(spark, "products_hourly")
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
+    quarantine = ParquetTarget(f"{work}/quarantine")
     stream = stream_records(spark, folder, TABLE)
     query = landing.start_hourly_landing(
         spark, stream, lambda df: decode(df, zone, session_time_zone(spark)), table, checkpoint,
-        trigger={"availableNow": True})
+        trigger={"availableNow": True}, quarantine=quarantine)
     query.awaitTermination()
     landing.raise_if_failed(query)
-    return table
+    return (table, quarantine) if with_quarantine else table
 
 
 # --- jobs -----------------------------------------------------------------

@@ -64,19 +64,33 @@ def mark_partitions(spark: SparkSession, df: DataFrame, table_path: str) -> int:
     return len(parts)
 
 
+QUARANTINE_COLS = ["topic", "partition", "offset", "reason", "raw"]
+
+
 def start_hourly_landing(spark: SparkSession, records: DataFrame, decode: Callable[[DataFrame], DataFrame],
                          table_path: str, checkpoint_path: str, dedupe_delay: str = "1 hour",
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, quarantine=None) -> StreamingQuery:
     """Start the landing stream. ``records`` is a streaming DataFrame with the
-    topic columns; ``decode`` adds ``is_object`` and the output columns."""
+    topic columns; ``decode`` adds ``raw``, ``is_object`` and the output columns.
+
+    With ``quarantine`` (a table target such as ``ParquetTarget``), records that
+    lenient decoding drops go there in the same micro-batch, with the reason
+    (``null_value`` or ``not_an_object``) and the raw text, so every distinct
+    record ends up in exactly one of the two tables."""
     deduped = records.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    rows = decode(deduped).where(F.col("is_object")).select(*OUTPUT_COLS, *ORDER_TIEBREAK)
+    decoded = decode(deduped)
+    reason = F.when(F.col("raw").isNull(), F.lit("null_value")).otherwise(F.lit("not_an_object"))
+    rows = decoded.select(*OUTPUT_COLS, *ORDER_TIEBREAK, "topic", "raw", "is_object",
+                          F.when(~F.col("is_object"), reason).alias("reason"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_hourly(batch, table_path, batch_id)
-            mark_partitions(spark, batch, table_path)
+            kept = batch.where(F.col("is_object"))
+            write_hourly(kept, table_path, batch_id)
+            mark_partitions(spark, kept, table_path)
+            if quarantine is not None:
+                quarantine.append(batch.where(~F.col("is_object")).select(*QUARANTINE_COLS), batch_id)
         finally:
             batch.unpersist()
 
