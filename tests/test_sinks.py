@@ -5,6 +5,8 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tidepool.plans import names as N
 from tidepool.plans import products as P
@@ -111,3 +113,20 @@ def test_landing_and_quarantine_account_for_every_record_once(spark, odd):
     distinct = spark.read.parquet(os.path.join(odd, "product_log_records.parquet")).select(
         "topic", "partition", "offset").distinct().count()
     assert landed + q.count() == distinct
+
+
+def test_latest_state_merge_is_incremental_and_replay_safe(spark, sf001):
+    work = tempfile.mkdtemp()
+    table = os.path.join(work, "state")
+    rows = P.decode(spark.read.parquet(os.path.join(sf001, "product_log_records.parquet")).distinct())
+    # batches follow offsets within each partition: split each partition at its median offset
+    rows = rows.where("is_object").withColumn(
+        "_half", F.percent_rank().over(Window.partitionBy("topic", "partition").orderBy("offset"))).cache()
+    first, second = rows.where("_half < 0.5"), rows.where("_half >= 0.5")
+    P.merge_latest_state(spark, first, table, os.path.join(work, "s1"))
+    P.merge_latest_state(spark, second, table, os.path.join(work, "s2"))
+    P.merge_latest_state(spark, second, table, os.path.join(work, "s3"))  # a replayed batch
+    got = P.read_latest_state(spark, table)
+    want = P.product_latest_state(spark, sf001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
