@@ -69,8 +69,8 @@ def test_name_merge_in_place_is_repeatable(spark, sf001):
         os.path.join(sf001, "name_table.parquet")) else (os.makedirs(table), shutil.copy(
             os.path.join(sf001, "name_table.parquet"), os.path.join(table, "part-0.parquet")))
     msgs = N.messages(spark, sf001)
-    N.merge_into_table(spark, msgs, table, os.path.join(work, "staging1"))
-    N.merge_into_table(spark, msgs, table, os.path.join(work, "staging2"))
+    N.merge_into_table(spark, msgs, table)
+    N.merge_into_table(spark, msgs, table)
     got = spark.read.parquet(table).withColumnRenamed("loaded_at", "updated_at").select("id", "name", "updated_at")
     assert_same_rows(got, sf001, N.NAME_LATEST_UPSERT_SQL)
 
@@ -123,9 +123,9 @@ def test_latest_state_merge_is_incremental_and_replay_safe(spark, sf001):
     rows = rows.where("is_object").withColumn(
         "_half", F.percent_rank().over(Window.partitionBy("topic", "partition").orderBy("offset"))).cache()
     first, second = rows.where("_half < 0.5"), rows.where("_half >= 0.5")
-    P.merge_latest_state(spark, first, table, os.path.join(work, "s1"))
-    P.merge_latest_state(spark, second, table, os.path.join(work, "s2"))
-    P.merge_latest_state(spark, second, table, os.path.join(work, "s3"))  # a replayed batch
+    P.merge_latest_state(spark, first, table)
+    P.merge_latest_state(spark, second, table)
+    P.merge_latest_state(spark, second, table)  # a replayed batch
     got = P.read_latest_state(spark, table)
     want = P.product_latest_state(spark, sf001)
     assert got.count() == want.count()

@@ -98,25 +98,20 @@ def name_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merged_names(read_table(spark, folder, TARGET), latest)
 
 
-def merge_into_table(spark: SparkSession, msgs: DataFrame, table_path: str, staging_path: str) -> None:
-    """Merge the latest names into a Parquet name table at ``table_path``.
-
-    The merged table is written to ``staging_path`` and then swapped in; running
-    the merge again with the same messages gives the same table."""
-    from tidepool.sinks.files import _fs_path
+def merge_into_table(spark: SparkSession, msgs: DataFrame, table_path: str) -> None:
+    """Merge the latest names into the Parquet name table at ``table_path``.
+
+    The merged table is checkpointed to the session's reliable checkpoint folder,
+    which cuts its lineage to the table's files, and then written over the table
+    by Spark. Running the merge again with the same messages gives the same table.
+    """
+    from tidepool.session import checkpoint_root
+    checkpoint_root(spark)
     existing = spark.read.parquet(table_path)
     if "updated_at" in existing.columns:
         existing = existing.withColumnRenamed("updated_at", "loaded_at")
-    merged = merged_names(existing.select("id", "name", "loaded_at"), latest_names(msgs))
-    merged.write.mode("overwrite").parquet(staging_path)
-    fs, src = _fs_path(spark, staging_path)
-    _, dst = _fs_path(spark, table_path)
-    old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path + ".previous")
-    if fs.exists(old):
-        fs.delete(old, True)
-    fs.rename(dst, old)
-    fs.rename(src, dst)
-    fs.delete(old, True)
+    merged = merged_names(existing.select("id", "name", "loaded_at"), latest_names(msgs)).checkpoint()
+    merged.withColumnRenamed("updated_at", "loaded_at").write.mode("overwrite").parquet(table_path)
 
 
 def name_upsert_changelog(spark: SparkSession, folder: str) -> DataFrame:

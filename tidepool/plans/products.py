@@ -275,7 +275,7 @@ STATE_SCHEMA = ("id INT, name STRING, description STRING, log_ts TIMESTAMP, upda
                 "_latest STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>, _merged MAP<INT, BIGINT>")
 
 
-def merge_latest_state(spark: SparkSession, decoded: DataFrame, table_path: str, staging_path: str) -> None:
+def merge_latest_state(spark: SparkSession, decoded: DataFrame, table_path: str) -> None:
     """Upsert decoded product records into the latest-state table at ``table_path``.
 
     Besides the visible columns, each product row keeps the arrival position of
@@ -283,9 +283,12 @@ def merge_latest_state(spark: SparkSession, decoded: DataFrame, table_path: str,
     (at most one entry per partition). A record at or below that offset was
     already counted, so merging a replayed or re-delivered batch again changes
     nothing; newer records add to ``versions`` and may replace the latest row.
-    The merged table is written to ``staging_path`` and swapped in.
+    The merged table is checkpointed (cutting its lineage to the table's files)
+    and then written over the table by Spark.
     """
-    from tidepool.sinks.files import _fs_path, exists
+    from tidepool.session import checkpoint_root
+    from tidepool.sinks.files import exists
+    checkpoint_root(spark)
     new = decoded.where(F.col("id").isNotNull()).select(
         "id", "name", "description", "log_ts", "timestamp", "partition", "offset")
     existing = (spark.read.schema(STATE_SCHEMA).parquet(table_path) if exists(spark, table_path)
@@ -321,18 +324,7 @@ def merge_latest_state(spark: SparkSession, decoded: DataFrame, table_path: str,
         (F.coalesce(F.col("e.versions"), F.lit(0)) + F.coalesce(F.col("b._new_versions"), F.lit(0)))
         .alias("versions"),
         pick("_latest").alias("_latest"), merged_offsets.alias("_merged"))
-    out.write.mode("overwrite").parquet(staging_path)
-    fs, src = _fs_path(spark, staging_path)
-    _, dst = _fs_path(spark, table_path)
-    if fs.exists(dst):
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path + ".previous")
-        if fs.exists(old):
-            fs.delete(old, True)
-        fs.rename(dst, old)
-        fs.rename(src, dst)
-        fs.delete(old, True)
-    else:
-        fs.rename(src, dst)
+    out.checkpoint().write.mode("overwrite").parquet(table_path)
 
 
 def read_latest_state(spark: SparkSession, table_path: str) -> DataFrame:

@@ -90,9 +90,10 @@ def bulk_load(df: DataFrame, batch_id: int, loader: Loader, max_rows: int = MAX_
 
 class ParquetFolderLoader:
     """A loader for a file-based store: each chunk becomes ``<folder>/<label>.parquet``,
-    written to a temporary name and renamed, so a chunk is there whole or not at all
-    and loading a label again replaces it. ``folder`` may be a local path or a
-    URI that Arrow's file systems understand (HDFS, S3, ...)."""
+    written to a temporary name and renamed, so a chunk is there whole or not at
+    all. A label that is already there was loaded whole before (a replayed batch
+    cuts the same chunks), so loading it again does nothing. ``folder`` may be a
+    local path or a URI that Arrow's file systems understand (HDFS, S3, ...)."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -105,7 +106,9 @@ class ParquetFolderLoader:
         else:
             filesystem, base = pafs.LocalFileSystem(), self.folder.replace("file://", "").replace("file:", "")
         filesystem.create_dir(base, recursive=True)
-        tmp = f"{base}/.{label}.{uuid.uuid4().hex}.tmp"
         final = f"{base}/{label}.parquet"
+        if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+            return
+        tmp = f"{base}/.{label}.{uuid.uuid4().hex}.tmp"
         pq.write_table(table, tmp, filesystem=filesystem)
         filesystem.move(tmp, final)

@@ -50,28 +50,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_tree(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job wrote (callers pass only folders under a table
-    they manage, never an input path)."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def partition_dir(table_path: str, cols: list[str], values: list[str | None]) -> str:
     parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(cols, values)]
     return table_path.rstrip("/") + "/" + "/".join(parts)
-
-
-def delete_glob(spark: SparkSession, pattern: str) -> int:
-    """Remove every folder matching a glob pattern under a table this job writes;
-    returns how many were removed."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(p)
-    if found is None:
-        return 0
-    for status in found:
-        fs.delete(status.getPath(), True)
-    return len(found)

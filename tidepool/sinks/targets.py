@@ -1,8 +1,9 @@
 """Append targets for micro-batches, tagged with the batch id.
 
 A streaming query may run a micro-batch again after a failure. Each target
-makes that harmless: rows carry ``batch_id``, and writing batch N first removes
-whatever an earlier attempt of batch N left behind.
+makes that harmless. The Parquet target replaces its folder for the batch id
+through Spark's dynamic partition overwrite. The JDBC target tags each attempt
+so readers can drop replayed ones.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
+ATTEMPT_AT = "attempt_at"
 
 
 @dataclass
@@ -33,38 +35,28 @@ class ParquetTarget:
 class JdbcTarget:
     """A database table written through Spark's JDBC writer.
 
-    Rows of a replayed batch are deleted before the batch is written again, so
-    with the ``batch_id`` column the table holds each batch once.
-    ``batch_size`` is the JDBC insert batch size (1 is a plain insert per row).
+    Every row carries ``batch_id`` and ``attempt_at`` (when this attempt of the
+    batch was written). A batch run again after a failure is appended again with
+    a later ``attempt_at``; ``without_replays`` keeps only the last attempt of each
+    batch, so readers see every record once. ``batch_size`` is the JDBC insert
+    batch size (1 is a plain insert per row).
     """
     url: str
     table: str
     properties: dict[str, str] = field(default_factory=dict)
     batch_size: int = 1
 
-    def _delete_batch(self, spark: SparkSession, batch_id: int) -> None:
-        jvm = spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
-        try:
-            meta = conn.getMetaData()
-            tables = meta.getTables(None, None, self.table.upper(), None)
-            present = tables.next() or meta.getTables(None, None, self.table, None).next()
-            if present:
-                stmt = conn.prepareStatement(f"DELETE FROM {self.table} WHERE {BATCH_ID} = ?")
-                stmt.setLong(1, int(batch_id))
-                stmt.executeUpdate()
-                stmt.close()
-        finally:
-            conn.close()
-
     def append(self, df: DataFrame, batch_id: int) -> None:
-        self._delete_batch(df.sparkSession, batch_id)
-        (df.withColumn(BATCH_ID, F.lit(int(batch_id))).write
+        (df.withColumn(BATCH_ID, F.lit(int(batch_id))).withColumn(ATTEMPT_AT, F.current_timestamp()).write
          .option("batchsize", str(self.batch_size))
          .jdbc(self.url, self.table, mode="append", properties=self.properties))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        return spark.read.jdbc(self.url, self.table, properties=self.properties)
+        return without_replays(spark.read.jdbc(self.url, self.table, properties=self.properties))
+
+
+def without_replays(df: DataFrame) -> DataFrame:
+    """Rows of the last attempt of each batch (one small aggregate per batch id, joined back)."""
+    last = df.groupBy(BATCH_ID).agg(F.max(ATTEMPT_AT).alias("_last"))
+    return (df.join(last, BATCH_ID).where(F.col(ATTEMPT_AT) == F.col("_last"))
+            .drop("_last"))

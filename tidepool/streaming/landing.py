@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.sinks.files import MARKER, delete_glob, partition_dir, touch_many
+from tidepool.sinks.files import MARKER, partition_dir, touch_many
 from tidepool.sources.topics import RECORD_ID
 
 PARTITION_COLS = ["dt", "hour"]
@@ -41,17 +41,17 @@ def batch_label(batch_id: int | str) -> str:
 def write_hourly(df: DataFrame, table_path: str, batch_id: int | str) -> None:
     """Write one batch of landed rows, replacing any earlier attempt of the same batch.
 
-    Folders an earlier attempt of this batch left (``*/*/batch=<id>``) are removed
-    first, then the batch is appended; a plain append avoids the per-folder
-    renames of a dynamic partition overwrite. Rows are range-partitioned on (dt, hour) and then the record position, so each
+    The write is a dynamic partition overwrite of (dt, hour, batch): Spark replaces
+    exactly the folders of this batch id, so an earlier attempt of the batch
+    disappears and nothing else is touched. Rows are range-partitioned on (dt, hour) and then the record position, so each
     write task covers a contiguous run of hours: the table gets about one file per
     hour, and an hour holding most of the batch is still split over several tasks.
     """
     order = [c for c in (*PARTITION_COLS, *ORDER_TIEBREAK) if c in df.columns]
     label = batch_label(batch_id)
-    delete_glob(df.sparkSession, f"{table_path.rstrip('/')}/dt=*/hour=*/{BATCH_COL}={label}")
     (df.repartitionByRange(*order).select(*OUTPUT_COLS).withColumn(BATCH_COL, F.lit(label))
-     .write.mode("append").partitionBy(*PARTITION_COLS, BATCH_COL).parquet(table_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLS, BATCH_COL).parquet(table_path))
 
 
 def mark_partitions(spark: SparkSession, df: DataFrame, table_path: str) -> int:
@@ -110,24 +110,47 @@ def backfill_hourly(spark: SparkSession, rows: DataFrame, table_path: str, start
     """Rebuild the (dt, hour) partitions from ``start`` to ``end`` inclusive from
     freshly decoded ``rows``; partitions outside the range are not touched.
 
-    Old folders of in-range partitions are removed first, then the new rows are
-    written and marked. Running it again gives the same table."""
-    from tidepool.sinks.files import delete_tree
+    The table is declared over its folder for the duration of the job, and each
+    fully covered day is rewritten with ``INSERT OVERWRITE ... PARTITION (dt='d',
+    hour, batch)`` (hour by hour at partial days at the range's ends). With static
+    overwrite, Spark replaces every batch folder of those hours with the rebuilt
+    rows; then the hours get their markers again. Running it twice gives the
+    same table."""
+    import datetime as dt_
+    import uuid
 
     key = F.concat_ws(" ", F.col("dt"), F.col("hour"))
     lo, hi = f"{start[0]} {start[1]}", f"{end[0]} {end[1]}"
-    in_range = rows.where(F.col("dt").isNotNull() & (key >= F.lit(lo)) & (key <= F.lit(hi))).select(
-        *OUTPUT_COLS, *[c for c in ORDER_TIEBREAK if c in rows.columns])
+    in_range = (rows.where(F.col("dt").isNotNull() & (key >= F.lit(lo)) & (key <= F.lit(hi)))
+                .select(*OUTPUT_COLS).withColumn(BATCH_COL, F.lit(batch_label(run_id))))
     in_range = in_range.persist()
+    table = f"tidepool_hourly_{uuid.uuid4().hex[:12]}"
+    view = f"{table}_rows"
+    spark.sql(f"CREATE TABLE {table} (id INT, name STRING, description STRING, dt STRING, hour STRING, "
+              f"{BATCH_COL} STRING) USING parquet OPTIONS ('partitionOverwriteMode' 'static') "
+              f"PARTITIONED BY (dt, hour, {BATCH_COL}) LOCATION '{table_path}'")
     try:
-        existing = _existing_partitions(spark, table_path)
-        for dt_value, hour_value in existing:
-            k = f"{dt_value} {hour_value}"
-            if lo <= k <= hi:
-                delete_tree(spark, partition_dir(table_path, PARTITION_COLS, [dt_value, hour_value]))
-        write_hourly(in_range, table_path, run_id)
+        in_range.createOrReplaceTempView(view)
+        day = dt_.date.fromisoformat(start[0])
+        last = dt_.date.fromisoformat(end[0])
+        while day <= last:
+            d = day.isoformat()
+            first_h = start[1] if d == start[0] else "00"
+            last_h = end[1] if d == end[0] else "23"
+            if (first_h, last_h) == ("00", "23"):
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{d}', hour, {BATCH_COL}) "
+                          f"SELECT id, name, description, hour, {BATCH_COL} FROM {view} WHERE dt = '{d}'")
+            else:
+                for h in range(int(first_h), int(last_h) + 1):
+                    hh = f"{h:02d}"
+                    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{d}', hour = '{hh}', {BATCH_COL}) "
+                              f"SELECT id, name, description, {BATCH_COL} FROM {view} "
+                              f"WHERE dt = '{d}' AND hour = '{hh}'")
+            day += dt_.timedelta(days=1)
         mark_partitions(spark, in_range, table_path)
     finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
         in_range.unpersist()
     return in_range
 
