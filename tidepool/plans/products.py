@@ -235,15 +235,16 @@ def hourly_parquet_backfill(spark: SparkSession, folder: str, start: tuple[str,
     ``start`` to ``end`` inclusive from the topic, replacing them in place and
     leaving the others untouched; returns the whole table as read back.
 
-    Without a range, every dated partition of the landed table is rebuilt (the
-    range is read from the folder listing, not from the data)."""
+    Without a range, the latest dated day of the landed table is rebuilt, all 24
+    hours (the day is read from the folder listing, not from the data)."""
     table = land(spark, folder, zone)
     if start is None or end is None:
         present = sorted(p for p in landing._existing_partitions(spark, table)
                          if p[0] != "__HIVE_DEFAULT_PARTITION__")
         if not present:
             return read_landed(spark, table)
-        start, end = start or present[0], end or present[-1]
+        last_day = present[-1][0]
+        start, end = start or (last_day, "00"), end or (last_day, "23")
     landing.backfill_hourly(spark, decoded_rows(spark, folder, zone), table, start, end)
     return read_landed(spark, table)
 
