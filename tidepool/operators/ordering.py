@@ -18,6 +18,7 @@ share a bucket and every chunk is a contiguous stretch of its group's order.
 from __future__ import annotations
 
 import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

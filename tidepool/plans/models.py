@@ -96,7 +96,7 @@ def propensity_model(train: DataFrame):
               OneHotEncoder(inputCols=["_kind_ix"], outputCols=["_kind_vec"], handleInvalid="keep"),
               VectorAssembler(inputCols=["_kind_vec", "log_gap_s", "hour", "weekday", "user_rate"],
                               outputCol="_features"),
-              LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01)]
+              LogisticRegression(featuresCol="_features", labelCol="label", maxIter=20, regParam=0.01)]
     return Pipeline(stages=stages).fit(train)
 
 
