@@ -186,7 +186,8 @@ WITH rec AS (
            THEN TRY_CAST(json_extract_string(obj, '$.es') AS BIGINT) END AS es
   FROM dec
 ), rows_ AS (
-  SELECT *, strftime(log_ts, '%Y-%m-%d') AS dt, strftime(log_ts, '%H') AS "hour" FROM (
+  SELECT *, strftime(log_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt,
+         strftime(log_ts AT TIME ZONE 'UTC', '%H') AS "hour" FROM (
     SELECT *, CASE WHEN es BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(es) END AS log_ts FROM typed)
 ), kept AS (SELECT * FROM rows_ WHERE is_object)
 """
