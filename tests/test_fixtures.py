@@ -13,7 +13,7 @@ from tidepool.plans import sensors as S
 from tidepool.plans.names import classify
 from tidepool.sources import sensor_text
 
-# The seven sample readings of the original user-function demos.
+# Seven sample readings with known means, tops and changelogs.
 SENSOR_LINES = [
     "sensor_1,1547718199,35.8", "sensor_6,1547718201,15.4", "sensor_7,1547718202,6.7",
     "sensor_10,1547718205,38.1", "sensor_1,1547718207,36.3", "sensor_1,1547718209,32.8",

@@ -73,7 +73,7 @@ def test_change_feed_stream_equals_batch_across_restart(spark, sf001):
 
 
 BASE = 1_700_000_000_000
-# The six scripted events of the original pattern demo, at their nominal offsets.
+# Six scripted events: order and pay alternating across six users, at fixed offsets.
 SAMPLE = [("1", 0, "order"), ("2", 3000, "pay"), ("3", 7000, "order"), ("4", 10000, "pay"),
           ("5", 14000, "order"), ("6", 15000, "pay")]
 

@@ -27,8 +27,8 @@ NEXT_KIND = "pay"
 # Events at or below (largest time seen) - 5001 ms are late: a 5 s bound on disorder.
 LATE_DELAY_MS = 5001
 DEFAULT_WITHIN_MS = 21_600_000
-# Text the original alert appends to an order that timed out ("late, time is:"),
-# followed by the deadline.
+# Text an alert appends to an order that timed out ("late, time is:"), followed by
+# the deadline; downstream consumers match on it.
 TIMEOUT_LABEL = "迟到，时间为："
 TIE_COLS = ["timestamp", "partition", "offset"]
 RECORD_COLS = ["value", "timestamp"]

@@ -36,8 +36,8 @@ def behaviour_events(records: DataFrame) -> DataFrame:
 def order_pay_stream(records: DataFrame, keyed: bool, within: int | None = None) -> DataFrame:
     """Every settled order: matched, discarded, or timed out at its deadline.
 
-    Keyed by user, or unkeyed (one sequence, one state key, as the original
-    pattern job runs). Matches are ``status = 'matched'``; timeouts are the side
+    Keyed by user, or unkeyed (one sequence across all users: one state key,
+    hence one task). Matches are ``status = 'matched'``; timeouts are the side
     output ``status = 'timeout'``."""
     ev = behaviour_events(records)
     if keyed:

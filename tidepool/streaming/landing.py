@@ -12,7 +12,7 @@ Redeliveries of a record, identical rows with the same (topic, partition,
 offset), are dropped with bounded state: the deduplication forgets a record
 id once the record-time watermark passes it by ``dedupe_delay``.
 
-The 5 s event-time watermark of the original job is declarative only: nothing
+A 5 s event-time watermark on ``log_ts`` would be declarative only: nothing
 downstream is stateful on event time, so rows behind it are still written.
 """
 
