@@ -27,6 +27,7 @@ def lines_df(spark, values):
 
 
 def test_hash_matches_java_for_sample_and_edge_cases(spark):
+    # ids made up for this test, with blanks, emoji and ideographs
     cases = [("sensor_1", 470860948, -2034488560), ("sensor_6", 470861103, -2034488500),
              ("sensor_7", 470861134, -2034488488), ("sensor_10", 1711788988, 1355364656),
              (None, -1, -1), ("", -1, -1), ("\t\n", -1, -1), ("　", -1, -1),
@@ -120,6 +121,7 @@ def test_retracting_mean(spark):
 
 
 def test_delimited_decode_rules(spark):
+    # lines made up for this test, several deliberately malformed
     df = lines_df(spark, ["a,1,2.5,extra", "a,1", "a,x,2.5", "b,-3, 1e3 ", "c,4,NaN", "d,5,1.5d"])
     got = {x.line_no: (x.id, x.ts, x.temp, x.reason) for x in sensor_text.classify(df).collect()}
     assert got[1][:3] == ("a", 1, 2.5)
@@ -132,6 +134,7 @@ def test_delimited_decode_rules(spark):
 
 
 def test_strict_and_lenient_json(spark):
+    # payloads made up for this test; '{bad' is deliberately truncated
     payloads = ['{"id":1,"name":"a"}', '{"id":"2","name":3}', '{"name":"d"}', '{}', '{"id":"x","name":"c"}',
                 '{bad', None]
     df = spark.createDataFrame([(p.encode() if p is not None else None, "t", 0, i) for i, p in enumerate(payloads)],

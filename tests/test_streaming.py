@@ -152,6 +152,7 @@ def test_hash_stream_over_text_files_equals_batch(spark):
     from tidepool.plans.sensors import id_hashes
     from tidepool.sources import sensor_text
     folder = tempfile.mkdtemp(prefix="sensor-text-")
+    # lines made up for this test, including a malformed one and an empty one
     days = {"2019-01-17": ["sensor_1,1547718199,35.8", "sensor_6,1547718201,15.4", "bad line"],
             "2019-01-18": ["sensor_7,1547718202,6.7", "a😀_b,1547718203,1.0", ""]}
     for i, (day, lines) in enumerate(sorted(days.items())):

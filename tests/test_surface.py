@@ -17,6 +17,7 @@ from tidepool.sources import sensor_text
 
 
 def test_read_lines_numbers_lines_per_file(spark):
+    # files made up for this test, with an empty and a malformed line
     folder = tempfile.mkdtemp()
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n\nx\n")
