@@ -23,9 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+BUCKETS_PER_PARTITION = 4
+
+
 def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, at least 8."""
-    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Four buckets per shuffle partition (at least 8). Buckets reach partitions by
+    hash; with several per partition the fullest partition holds about 2.5 times
+    the average instead of about 5 times with one each."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(8, BUCKETS_PER_PARTITION * partitions)
 
 
 def _search(c: Column, bounds: list[float], lo: int) -> Column:
