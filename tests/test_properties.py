@@ -66,6 +66,10 @@ def _frame(spark, rows):
     return df.withColumn("b", bucket_of(F.col("t"), [10.0, 11.0, 30.0]))
 
 
+def _two(values):
+    return (values + [None, None])[:2]
+
+
 def _ordered(rows):
     return sorted(((g, t, i, v) for i, (g, t, v) in enumerate(rows)), key=lambda r: (r[1], r[2]))
 
@@ -115,6 +119,5 @@ def test_running_top2_and_sums_match_a_scan(spark, rows):
             if v is not None:
                 seen.append(v)
             now = sorted(seen, reverse=True)
-            pad = lambda xs: (xs + [None, None])[:2]
-            assert top[i] == (*pad(now), *pad(before))
+            assert top[i] == (*_two(now), *_two(before))
             assert sums[i] == position[i]
