@@ -98,8 +98,9 @@ WITH p AS (SELECT DISTINCT * FROM sensor_partials)
 """
 
 MEAN_PARTIALS_ROLLUP_SQL = _DUCK_PARTIALS + """
-SELECT sensor_id, count(DISTINCT window_start) AS windows, sum(temp_sum) AS temp_sum, sum(temp_count) AS temp_count,
-       CASE WHEN sum(temp_count) > 0 THEN sum(temp_sum) / sum(temp_count) END AS mean
+SELECT sensor_id, count(DISTINCT window_start) AS windows, CAST(sum(CAST(temp_sum AS DECIMAL(38, 12))) AS DOUBLE) AS temp_sum,
+       sum(temp_count) AS temp_count,
+       CASE WHEN sum(temp_count) > 0 THEN CAST(sum(CAST(temp_sum AS DECIMAL(38, 12))) AS DOUBLE) / sum(temp_count) END AS mean
 FROM p GROUP BY sensor_id
 """
 
@@ -117,7 +118,8 @@ SENSOR_DAILY_ROLLUP_SQL = _DUCK_PARTIALS + """
              FROM pool WHERE v > 0 AND NOT isnan(v))
 SELECT s.sensor_id, s.day, s.temp_count, s.mean, t.top_first, t.top_second FROM (
   SELECT sensor_id, day, sum(temp_count) AS temp_count,
-         CASE WHEN sum(temp_count) > 0 THEN sum(temp_sum) / sum(temp_count) END AS mean FROM d GROUP BY 1, 2) s
+         CASE WHEN sum(temp_count) > 0 THEN CAST(sum(CAST(temp_sum AS DECIMAL(38, 12))) AS DOUBLE) / sum(temp_count) END
+           AS mean FROM d GROUP BY 1, 2) s
 LEFT JOIN (SELECT sensor_id, day, max(v) FILTER (WHERE r = 1) AS top_first, max(v) FILTER (WHERE r = 2) AS top_second
            FROM ranked GROUP BY 1, 2) t USING (sensor_id, day)
 """
@@ -125,7 +127,8 @@ LEFT JOIN (SELECT sensor_id, day, max(v) FILTER (WHERE r = 1) AS top_first, max(
 MEAN_OVER_CHANGE_FEED_SQL = """
 SELECT sensor_id, sum(CASE WHEN is_add THEN 1 ELSE -1 END) AS readings,
        CASE WHEN sum(CASE WHEN is_add THEN 1 ELSE -1 END) > 0
-            THEN sum(CASE WHEN is_add THEN temp ELSE -temp END) / sum(CASE WHEN is_add THEN 1 ELSE -1 END) END AS mean
+            THEN CAST(sum(CAST(CASE WHEN is_add THEN temp ELSE -temp END AS DECIMAL(38, 12))) AS DOUBLE)
+                 / sum(CASE WHEN is_add THEN 1 ELSE -1 END) END AS mean
 FROM reading_changes WHERE temp IS NOT NULL GROUP BY sensor_id
 """
 
