@@ -16,6 +16,7 @@ from tidepool.functions.time import utc_day
 from tidepool.operators.changelog import mean_changes
 from tidepool.operators.ordering import quantile_bucket
 from tidepool.operators.means import order_free_sum, running_mean_exact, safe_mean
+from tidepool.plans.sensors import _DUCK_EXACT_MEAN, _DUCK_UNITS
 from tidepool.sources.tables import read_table
 
 PARTIALS = "sensor_partials"
@@ -135,17 +136,14 @@ FROM reading_changes WHERE temp IS NOT NULL GROUP BY sensor_id
 CHANGE_FEED_MEAN_CHANGELOG_SQL = """
 WITH c AS (SELECT *, CASE WHEN is_add THEN 1 ELSE -1 END AS sgn FROM reading_changes WHERE temp IS NOT NULL)
 , m AS (
-  SELECT seq, sensor_id, s, n, CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n END AS mean FROM (
-    SELECT seq, sensor_id, sum(CAST(temp AS DECIMAL(38, 18)) * sgn) OVER w AS s, sum(sgn) OVER w AS n
+  SELECT seq, sensor_id, CASE WHEN n > 0 THEN """ + _DUCK_EXACT_MEAN.format(u=_DUCK_UNITS.format(s="s"), n="n") + """ END
+         AS mean FROM (
+    SELECT seq, sensor_id, sum(CAST(CAST(temp AS VARCHAR) AS DECIMAL(38, 18)) * sgn) OVER w AS s, sum(sgn) OVER w AS n
     FROM c WINDOW w AS (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 ), r AS (
   SELECT *, lag(mean) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev,
-         lag(s) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev_s,
-         lag(n) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev_n,
          row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS k FROM m
-), changed AS (
-  SELECT * FROM r WHERE k = 1 OR (mean IS NULL) <> (prev IS NULL)
-                    OR (mean IS NOT NULL AND s * prev_n <> prev_s * n))
+), changed AS (SELECT * FROM r WHERE k = 1 OR mean IS DISTINCT FROM prev)
 SELECT seq, false AS is_add, sensor_id, prev AS mean FROM changed WHERE k > 1 AND prev IS NOT NULL
 UNION ALL
 SELECT seq, true AS is_add, sensor_id, mean FROM changed WHERE mean IS NOT NULL

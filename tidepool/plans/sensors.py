@@ -209,9 +209,16 @@ SELECT id, ts, temp, count(*) AS copies, min({'f': file, 'l': line_no}).f AS fir
 FROM readings GROUP BY id, ts, temp
 """
 
+# The running mean of finite readings is the exact decimal sum divided by the count,
+# rounded half up at 18 places and then to the nearest double: in integer units of
+# 1e-18, q = round_half_up(units / n), read back through its text "<q>e-18".
+_DUCK_EXACT_MEAN = """CAST(CAST(CASE WHEN {u} >= 0 THEN (2 * {u} + {n}) // (2 * {n})
+                           ELSE -((-2 * {u} + {n}) // (2 * {n})) END AS VARCHAR) || 'e-18' AS DOUBLE)"""
+_DUCK_UNITS = "CAST(replace(CAST({s} AS VARCHAR), '.', '') AS HUGEINT)"
+
 SENSOR_MEAN_CHANGELOG_SQL = _DUCK_READINGS + """
 , x AS (
-  SELECT *, CASE WHEN isnan(temp) OR isinf(temp) THEN NULL ELSE CAST(temp AS DECIMAL(38, 18)) END AS d,
+  SELECT *, CASE WHEN isnan(temp) OR isinf(temp) THEN NULL ELSE CAST(CAST(temp AS VARCHAR) AS DECIMAL(38, 18)) END AS d,
          CASE WHEN isnan(temp) THEN 1 ELSE 0 END AS is_nan,
          CASE WHEN temp = 'inf'::DOUBLE THEN 1 ELSE 0 END AS is_pinf,
          CASE WHEN temp = '-inf'::DOUBLE THEN 1 ELSE 0 END AS is_ninf
@@ -221,23 +228,18 @@ SENSOR_MEAN_CHANGELOG_SQL = _DUCK_READINGS + """
          sum(is_pinf) OVER w AS pi, sum(is_ninf) OVER w AS ni
   FROM x WINDOW w AS (PARTITION BY id ORDER BY file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 , running AS (
-  SELECT *, nn > 0 OR pi > 0 OR ni > 0 AS special,
-         CASE WHEN nn > 0 OR (pi > 0 AND ni > 0) THEN 'nan'::DOUBLE WHEN pi > 0 THEN 'inf'::DOUBLE
-              WHEN ni > 0 THEN '-inf'::DOUBLE ELSE CAST(s AS DOUBLE) / n END AS avg
+  SELECT *, CASE WHEN nn > 0 OR (pi > 0 AND ni > 0) THEN 'nan'::DOUBLE WHEN pi > 0 THEN 'inf'::DOUBLE
+                 WHEN ni > 0 THEN '-inf'::DOUBLE
+                 ELSE """ + _DUCK_EXACT_MEAN.format(u=_DUCK_UNITS.format(s="s"), n="n") + """ END AS avg
   FROM sums)
 , changed AS (
-  SELECT *, lag(avg) OVER o AS prev, lag(s) OVER o AS prev_s, lag(n) OVER o AS prev_n,
-         lag(special) OVER o AS prev_special, row_number() OVER o AS k
+  SELECT *, lag(avg) OVER o AS prev, row_number() OVER o AS k
   FROM running WINDOW o AS (PARTITION BY id ORDER BY file, line_no))
-, emitted AS (
-  SELECT * FROM changed
-  WHERE k = 1 OR CASE WHEN special OR prev_special THEN avg IS DISTINCT FROM prev ELSE s * prev_n <> prev_s * n END)
+, emitted AS (SELECT * FROM changed WHERE k = 1 OR avg IS DISTINCT FROM prev)
 SELECT file, line_no, false AS is_add, id, prev AS avg FROM emitted WHERE k > 1
 UNION ALL
 SELECT file, line_no, true AS is_add, id, avg FROM emitted
 """
-# Sums are exact decimals; a finite mean is unchanged when s/n = prev_s/prev_n, checked by
-# cross-multiplying. NaN and infinities are tracked as running counts.
 
 SENSOR_TOP2_CHANGELOG_SQL = _DUCK_READINGS + """
 , pooled AS (
