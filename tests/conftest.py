@@ -18,7 +18,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tidepool-tests-")
     session = build_session(
         "tidepool-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": scratch})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": scratch,
+              # small buckets, so the small test tables still spread over many chunks
+              "tidepool.ordering.rowsPerBucket": "100"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(scratch)
     yield session

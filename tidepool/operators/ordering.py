@@ -42,21 +42,33 @@ def _search(c: Column, bounds: list[float], lo: int) -> Column:
         _search(c, bounds[mid + 1:], lo + mid + 1))
 
 
+ROWS_PER_BUCKET_CONF = "tidepool.ordering.rowsPerBucket"
+DEFAULT_ROWS_PER_BUCKET = 100_000
+
+
 def quantile_bounds(df: DataFrame, order_col: str, buckets: int | None = None,
                     relative_error: float | None = None) -> list[float]:
-    """Approximate quantiles cutting a numeric column into ``buckets`` parts.
-
-    One sketching job (``approxQuantile``) returns ``buckets - 1`` numbers to the
-    driver. Any bounds give correct scans; good bounds only balance the work,
-    so they may come from a cheaper column that follows the order closely.
+    """Approximate quantiles cutting a numeric column into balanced buckets.
+
+    One aggregate job returns the row count and a quantile sketch to the driver
+    (at most ``buckets - 1`` numbers). The number of buckets follows the data:
+    about ``tidepool.ordering.rowsPerBucket`` rows each (100,000 by default),
+    at most ``buckets`` (four per shuffle partition by default). Any bounds give
+    correct scans; good bounds only balance the work, so they may come from a
+    cheaper column that follows the order closely.
     """
     n = buckets or default_buckets(df)
     if n <= 1:
         return []
+    per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     probs = [i / n for i in range(1, n)]
     err = relative_error if relative_error is not None else 1.0 / (4 * n)
-    found = df.approxQuantile(order_col, probs, err)
-    return sorted({float(x) for x in found if x is not None and not math.isnan(x)})
+    row = df.agg(F.count(order_col).alias("rows"),
+                 F.percentile_approx(F.col(order_col).cast("double"), probs, int(1 / err)).alias("q")).first()
+    wanted = max(1, min(n, math.ceil((row["rows"] or 0) / max(1, per_bucket))))
+    found = row["q"] or []
+    picked = [found[round(k * n / wanted) - 1] for k in range(1, wanted)] if wanted > 1 else []
+    return sorted({float(x) for x in picked if x is not None and not math.isnan(x)})
 
 
 def bucket_of(c: Column, bounds: list[float]) -> Column:
