@@ -146,7 +146,8 @@ def add_quality(docs: DataFrame, model: LineField | None, text: str = "text") ->
 
     if model is None:
         return docs.withColumn("score", F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).cast("double"))
-    return docs.withColumn("score", score(text))
+    # else Spark would score twice where a filter on the score follows
+    return docs.withColumn("score", score.asNondeterministic()(text))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, per_label: int = 800, max_chars: int = 10_000) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidepool.llm.samples import fold
 from tidepool.sources.tables import read_table
 
+_JUDGED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio", "kept")
+
 
 def _with_words(docs: DataFrame, text: str) -> DataFrame:
     """Adds the words of a text, their hashes, and the hashes of neighbouring pairs (the last word has none after it)."""
@@ -85,7 +87,11 @@ def judge(docs: DataFrame, ratios: list[float], least: float = -0.3, text: str =
     docs = docs.withColumns({
         "base_failed": F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"),
         "ratio": (total("_hashes") + total("_pairs")) / F.greatest(2 * F.col("n_words"), F.lit(1))})
-    return docs.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least)).drop("_words", "_hashes", "_pairs")
+    docs = docs.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least)).drop("_words", "_hashes", "_pairs")
+    # a filter on these columns stops at the generator, and so does not repeat all the work in its condition
+    judged = [c for c in docs.columns if c in _JUDGED]
+    docs = docs.withColumn("_judged", F.explode(F.array(F.struct(*judged))))
+    return docs.withColumns({c: F.col("_judged")[c] for c in judged}).drop("_judged")
 
 
 def trusted_ids(labels: DataFrame, most: int = 20_000) -> DataFrame:
