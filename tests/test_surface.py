@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.aggregates import register_aggregates
+from tidepool.functions.json import is_object, with_parsed
 from tidepool.functions.time import day_key, epoch_to_text, hour_key, seconds_to_timestamp, text_to_timestamp
 from tidepool.plans import sensors as S
 from tidepool.sinks import bulk
@@ -37,7 +38,7 @@ def test_registered_mean_aggregate_agrees_with_job(spark, sf001):
     assert via_sql.keys() == job.keys()
     for k, v in job.items():
         if math.isnan(v):
-            assert via_sql[k] is None  # a NaN result crosses back from pandas as NULL
+            assert math.isnan(via_sql[k])
         else:
             assert math.isclose(v, via_sql[k], rel_tol=1e-12)
 
@@ -92,3 +93,27 @@ def test_bulk_load_retries_then_gives_up():
 
     with pytest.raises(OSError):
         bulk.load_with_retries(broken, pa.table({"a": [1]}), "b0-p0-c1", retries=3, backoff_s=0)
+
+
+def test_partition_keys_ignore_summer_time_of_the_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(F.timestamp_seconds(F.lit(1710037800)).alias("t")).select(
+            day_key("t"), hour_key("t"), hour_key("t", "Asia/Shanghai")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == ("2024-03-10", "02", "10")
+
+
+@pytest.mark.parametrize("payload", ["{'id':1}", '{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":NaN}', "[1]",
+                                     '"id"', "1", "null", "", " ", '{"id":1', None])
+def test_only_one_whole_json_object_counts(spark, payload):
+    frame = spark.createDataFrame([(payload,), ('{"id": 7, "x": [1]}',)], "raw string")
+    rows = with_parsed(frame, F.col("raw"), ["id"]).select(is_object(F.col("doc")).alias("ok"), "doc.id").collect()
+    assert [tuple(r) for r in rows] == [(False, None), (True, "7")]
+
+
+def test_numbers_end_with_the_field(spark):
+    frame = spark.createDataFrame([("a,17\n,1",), ("a,17,1\n",), ("a,17,1\u0085",), ("a,17,1",)], "value string")
+    assert [r.reason for r in sensor_text.classify(frame).collect()] == ["bad_ts", None, "bad_temp", None]

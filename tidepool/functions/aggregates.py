@@ -1,32 +1,17 @@
-"""Aggregate functions callable by name from SQL.
-
-``mean_temp`` is the per-key mean as a registered aggregate, for SQL users who
-call aggregate functions by name. It is a grouped-aggregate pandas function, so
-Spark hands it each group whole; the jobs themselves use the built-in ``avg``,
-which aggregates partially before the shuffle and is the one to use on large
-or skewed groups.
-"""
+"""Aggregate functions callable by name from SQL."""
 
 from __future__ import annotations
 
-import pandas as pd
-
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-
-
-@pandas_udf(DoubleType())
-def mean_temp(v: pd.Series) -> float:
-    """Unweighted mean of the group's values; NaN if any value is NaN.
-
-    Arrow hands NULL to pandas as NaN, so filter NULLs out before calling it
-    (decoded readings never hold NULL temperatures); on the way back a NaN
-    result arrives in Spark as NULL. The built-in ``avg`` keeps NaN."""
-    if len(v) == 0:
-        return None
-    return float(v.sum(skipna=False) / len(v))
 
 
 def register_aggregates(spark: SparkSession) -> None:
-    spark.udf.register("mean_temp", mean_temp)
+    """Registers ``mean_temp``, the mean per key: the built-in average under a name of its own.
+
+    It aggregates partially before the shuffle, and a group that holds NaN has the mean NaN.
+    """
+    registry = spark._jsparkSession.sessionState().functionRegistry()
+    identifier = spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier
+    average = identifier("avg")
+    registry.registerFunction(identifier("mean_temp"), registry.lookupFunction(average).get(),
+                              registry.lookupFunctionBuilder(average).get())

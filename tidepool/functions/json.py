@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def text_schema(fields: list[str]) -> str:
-    cols = ", ".join(f"`{f}` STRING" for f in fields)
-    return f"{cols}, `{CORRUPT}` STRING"
+    return ", ".join(f"`{f}` STRING" for f in fields)
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:
-    """Struct of the named fields as text plus the corrupt-record marker.
+    """Struct of the named fields as text; NULL unless the payload is one JSON object.
 
-    The struct is NULL for a NULL or empty payload; ``_corrupt_record`` is set for
-    malformed JSON and for JSON that is not an object (array, string, number).
+    The payload is parsed as the only element of an array. So text after the object, or a
+    second object, makes it malformed instead of being ignored.
     """
-    return F.from_json(text, text_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{text_schema(fields)}>>", options)
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def with_parsed(df: DataFrame, text: Column, fields: list[str], name: str = "doc") -> DataFrame:
@@ -41,7 +41,7 @@ def with_parsed(df: DataFrame, text: Column, fields: list[str], name: str = "doc
 
 def is_object(doc: Column) -> Column:
     """True when the parsed payload was a JSON object."""
-    return doc.isNotNull() & doc.getField(CORRUPT).isNull()
+    return doc.isNotNull()
 
 
 def integer_field(text: Column, type_name: str = "int") -> Column:

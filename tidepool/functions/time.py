@@ -21,22 +21,20 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.when(ms.between(MIN_EPOCH_SECONDS * 1000, MAX_EPOCH_SECONDS * 1000), F.timestamp_millis(ms))
 
 
-def in_zone(ts: Column, zone: str, session_zone: str) -> Column:
-    """A timestamp whose rendering in the session zone is the wall time of ``ts`` in ``zone``."""
-    shifted = F.from_utc_timestamp(ts, zone)
-    if session_zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return shifted
-    return F.to_utc_timestamp(shifted, session_zone)
+def wall_time(ts: Column, zone: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of ``ts`` in ``zone``, whatever the session zone and its summer time."""
+    utc = F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")
 
 
-def day_key(ts: Column, zone: str = "UTC", session_zone: str = "UTC") -> Column:
+def day_key(ts: Column, zone: str = "UTC") -> Column:
     """``yyyy-MM-dd`` of ``ts`` in ``zone``."""
-    return F.date_format(in_zone(ts, zone, session_zone), "yyyy-MM-dd")
+    return F.substring(wall_time(ts, zone), 1, 10)
 
 
-def hour_key(ts: Column, zone: str = "UTC", session_zone: str = "UTC") -> Column:
+def hour_key(ts: Column, zone: str = "UTC") -> Column:
     """Two-digit hour of ``ts`` in ``zone``."""
-    return F.date_format(in_zone(ts, zone, session_zone), "HH")
+    return F.substring(wall_time(ts, zone), 12, 2)
 
 
 def utc_day_of_millis(ms: Column) -> Column:

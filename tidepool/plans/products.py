@@ -18,7 +18,7 @@ from tidepool.functions.time import day_key, hour_key, seconds_to_timestamp
 from tidepool.operators.ordering import quantile_bounds
 from tidepool.operators.watermark import with_watermark_before
 from tidepool.sources.tables import read_table
-from tidepool.session import new_work_dir, session_time_zone
+from tidepool.session import new_work_dir
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records, stream_records
 from tidepool.streaming import landing
 
@@ -28,7 +28,7 @@ LATE_DELAY = "INTERVAL 5 SECONDS"
 LANDED_SCHEMA = "id INT, name STRING, description STRING, dt STRING, hour STRING"
 
 
-def decode(records: DataFrame, zone: str = "UTC", session_zone: str = "UTC") -> DataFrame:
+def decode(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Adds ``raw``, ``is_object``, ``id``, ``name``, ``description``, ``es``,
     ``log_ts``, ``dt`` and ``hour`` to topic records."""
     staged = records.select("topic", "partition", "offset", "timestamp", J.payload_text(F.col("value")).alias("raw"))
@@ -44,13 +44,13 @@ def decode(records: DataFrame, zone: str = "UTC", session_zone: str = "UTC") ->
         F.when(obj, doc.getField("name")).alias("name"),
         F.when(obj, doc.getField("description")).alias("description"),
         es.alias("es"), log_ts.alias("log_ts"),
-        day_key(log_ts, zone, session_zone).alias("dt"),
-        hour_key(log_ts, zone, session_zone).alias("hour"))
+        day_key(log_ts, zone).alias("dt"),
+        hour_key(log_ts, zone).alias("hour"))
 
 
 def decoded_rows(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Kept records (JSON objects), each once."""
-    d = decode(read_records(spark, folder, TABLE, columns=["value", "timestamp"]), zone, session_time_zone(spark))
+    d = decode(read_records(spark, folder, TABLE, columns=["value", "timestamp"]), zone)
     return d.where(F.col("is_object"))
 
 
@@ -70,7 +70,7 @@ def land(spark: SparkSession, folder: str, zone: str = "UTC", with_quarantine: b
     quarantine = ParquetTarget(f"{work}/quarantine")
     stream = stream_records(spark, folder, TABLE)
     query = landing.start_hourly_landing(
-        spark, stream, lambda df: decode(df, zone, session_time_zone(spark)), table, checkpoint,
+        spark, stream, lambda df: decode(df, zone), table, checkpoint,
         trigger={"availableNow": True}, quarantine=quarantine)
     query.awaitTermination()
     landing.raise_if_failed(query)

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TS_PATTERN = r"^[+-]?[0-9]+$"
+TS_PATTERN = r"^[+-]?[0-9]+\z"
 # Java's Double.parseDouble without its hexadecimal and type-suffix forms;
 # characters up to U+0020 around the number are blanks.
-TEMP_PATTERN = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+TEMP_PATTERN = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
 BLANKS_AROUND = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 REASON_TOO_FEW = "too_few_fields"

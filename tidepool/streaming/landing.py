@@ -9,8 +9,8 @@ batch touched gets a ``_SUCCESS`` marker: the partition holds committed data.
 Markers are empty files, so writing one again is harmless.
 
 Redeliveries of a record, identical rows with the same (topic, partition,
-offset), are dropped with bounded state: the deduplication forgets a record
-id once the record-time watermark passes it by ``dedupe_delay``.
+offset), are dropped by a ledger of the records taken so far, in the checkpoint
+folder. No record is dropped for being late.
 
 A 5 s event-time watermark on ``log_ts`` would be declarative only: nothing
 downstream is stateful on event time, so rows behind it are still written.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.sinks.files import MARKER, partition_dir, touch_many
-from tidepool.sources.topics import RECORD_ID
+from tidepool.streaming.ledger import RecordLedger
 
 PARTITION_COLS = ["dt", "hour"]
 BATCH_COL = "batch"
@@ -68,7 +68,7 @@ QUARANTINE_COLS = ["topic", "partition", "offset", "reason", "raw"]
 
 
 def start_hourly_landing(spark: SparkSession, records: DataFrame, decode: Callable[[DataFrame], DataFrame],
-                         table_path: str, checkpoint_path: str, dedupe_delay: str = "1 hour",
+                         table_path: str, checkpoint_path: str,
                          trigger: dict | None = None, quarantine=None) -> StreamingQuery:
     """Start the landing stream. ``records`` is a streaming DataFrame with the
     topic columns; ``decode`` adds ``raw``, ``is_object`` and the output columns.
@@ -77,24 +77,24 @@ def start_hourly_landing(spark: SparkSession, records: DataFrame, decode: Callab
     lenient decoding drops go there in the same micro-batch, with the reason
     (``null_value`` or ``not_an_object``) and the raw text, so every distinct
     record ends up in exactly one of the two tables."""
-    deduped = records.withWatermark("timestamp", dedupe_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    decoded = decode(deduped)
+    ledger = RecordLedger(checkpoint_path)
     reason = F.when(F.col("raw").isNull(), F.lit("null_value")).otherwise(F.lit("not_an_object"))
-    rows = decoded.select(*OUTPUT_COLS, *ORDER_TIEBREAK, "topic", "raw", "is_object",
-                          F.when(~F.col("is_object"), reason).alias("reason"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        records = ledger.fresh(records, batch_id).persist()
+        batch = decode(records).select(*OUTPUT_COLS, *ORDER_TIEBREAK, "topic", "raw", "is_object",
+                                       F.when(~F.col("is_object"), reason).alias("reason"))
         try:
             kept = batch.where(F.col("is_object"))
             write_hourly(kept, table_path, batch_id)
             mark_partitions(spark, kept, table_path)
             if quarantine is not None:
                 quarantine.append(batch.where(~F.col("is_object")).select(*QUARANTINE_COLS), batch_id)
+            ledger.note(records, batch_id)
         finally:
-            batch.unpersist()
+            records.unpersist()
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
 
