@@ -19,8 +19,8 @@ from tidepool.llm.tokens import BytePairs, tokenizer_file, word_encoder
 from tidepool.session import new_work_dir, ship_package
 from tidepool.sources.tables import read_table
 
-#: (document, start in it, ids)
-Piece = tuple[int, int, bytes]
+#: (id and tokens of the document, start in it, ids)
+Piece = tuple[tuple, int, bytes]
 
 
 class Windows:
@@ -31,7 +31,7 @@ class Windows:
         self.open: list[list[Piece]] = []
         self.room: list[int] = []
 
-    def add(self, document: int, ids: bytes) -> Iterator[list[Piece]]:
+    def add(self, document: tuple, ids: bytes) -> Iterator[list[Piece]]:
         start, size = 0, len(ids) // 4
         while size - start >= self.capacity:
             yield [(document, start, ids[4 * start:4 * (start + self.capacity)])]
@@ -75,11 +75,11 @@ def pack(docs: DataFrame, pairs: BytePairs, end: int, capacity: int = 4096, wind
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encode, open_windows = TaskContext.get().partitionId(), word_encoder(shared.value), Windows(capacity, windows)
-        sequence, names, sizes, rows = part << 32, [], [], []
+        sequence, rows = part << 32, []
 
         def lay(pieces: list[Piece], number: int | None, offset: int = 0) -> int:
-            for document, start, ids in pieces:
-                rows.append((names[document], start, len(ids) // 4, ids, sizes[document], part, number, offset))
+            for (name, size), start, ids in pieces:
+                rows.append((name, start, len(ids) // 4, ids, size, part, number, offset))
                 offset += len(ids) // 4
             return offset
 
@@ -94,13 +94,11 @@ def pack(docs: DataFrame, pairs: BytePairs, end: int, capacity: int = 4096, wind
                 ("doc_id", given.schema.field(0).type), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                 ("doc_tokens", pa.int64()), ("part", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
             for name, ids in zip(given.column(0).to_pylist(), encode(given.column(1))):
-                names.append(name)
-                sizes.append(len(ids) // 4 + 1)
-                for pieces in open_windows.add(len(names) - 1, ids + last):
+                for pieces in open_windows.add((name, len(ids) // 4 + 1), ids + last):
                     lay(pieces, sequence)
                     sequence += 1
-                if len(rows) >= 2000:
-                    yield batch()
+                    if len(rows) >= 500:
+                        yield batch()
         offset = 0
         for pieces in open_windows.open:
             offset = lay(pieces, None, offset)

@@ -51,7 +51,7 @@ class PieceEncoder:
     """
 
     def __init__(self, pairs: BytePairs, pattern: str, cut: Callable[[str], list[str]],
-                 prepare: Callable[[str], str] = str, remember: int = 400_000):
+                 prepare: Callable[[str], str] = str, remember: int = 150_000):
         self.pairs, self.split, self.cut, self.prepare = pairs, regex.compile(pattern).findall, cut, prepare
         self.remember, self.known, self.pieces = remember, {}, {}
 
@@ -69,7 +69,7 @@ class PieceEncoder:
             del self.pieces[piece]
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
-        for part in chunks(texts, 4 << 20):
+        for part in chunks(texts):
             if len(self.known) > self.remember:
                 self.known.clear()
             words = [self.cut(text) if text else [] for text in part.to_pylist()]
