@@ -1,5 +1,10 @@
+import os
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
+from tidepool.operators.ordering import bucket_of
 from tidepool.plans import behaviour as B
 from tests.compare import assert_same_rows
 
@@ -20,3 +25,13 @@ CASES = [
 def test_matches_brute_force(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(job(spark, path), path, sql)
+
+
+def test_replayed_topic_still_spreads_over_event_time_buckets(spark, sf001):
+    folder = tempfile.mkdtemp()
+    records = spark.read.parquet(os.path.join(sf001, f"{B.TABLE}.parquet"))
+    # made up for this test: all record times lie a year after the events
+    records.withColumn("timestamp", F.expr("timestamp + INTERVAL 365 DAYS")).write.parquet(f"{folder}/{B.TABLE}.parquet")
+    bounds = B.event_time_bounds(spark, folder)
+    sizes = [r["count"] for r in B.timed_events(spark, folder).groupBy(bucket_of(F.col("time"), bounds)).count().collect()]
+    assert len(sizes) > 8 and max(sizes) < 4 * sum(sizes) / len(sizes)

@@ -1,7 +1,6 @@
 """Replays, restarts and repeated runs leave sink tables exactly right."""
 
 import os
-import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -11,8 +10,10 @@ from pyspark.sql import functions as F
 from tidepool.plans import names as N
 from tidepool.plans import products as P
 from tidepool.sinks.targets import ParquetTarget
+from tidepool.sinks.versions import VersionedTable
 from tidepool.sources.topics import RECORD_SCHEMA
 from tidepool.streaming import landing
+from tidepool.streaming.ledger import RecordLedger
 from tests.compare import assert_same_rows
 
 
@@ -65,14 +66,13 @@ def test_backfill_replaces_only_partitions_in_range(spark, sf001):
 def test_name_merge_in_place_is_repeatable(spark, sf001):
     work = tempfile.mkdtemp()
     table = os.path.join(work, "names")
-    shutil.copytree(os.path.join(sf001, "name_table.parquet"), table) if os.path.isdir(
-        os.path.join(sf001, "name_table.parquet")) else (os.makedirs(table), shutil.copy(
-            os.path.join(sf001, "name_table.parquet"), os.path.join(table, "part-0.parquet")))
-    msgs = N.messages(spark, sf001)
-    N.merge_into_table(spark, msgs, table)
-    N.merge_into_table(spark, msgs, table)
-    got = spark.read.parquet(table).withColumnRenamed("loaded_at", "updated_at").select("id", "name", "updated_at")
-    assert_same_rows(got, sf001, N.NAME_LATEST_UPSERT_SQL)
+    initial = spark.read.parquet(os.path.join(sf001, "name_table.parquet"))
+    msgs = N.messages(spark, sf001).withColumn("_part", F.pmod("offset", F.lit(2))).cache()
+    older = msgs.where("_part = 0")
+    N.merge_into_table(spark, msgs.where("_part = 1"), table, initial)
+    N.merge_into_table(spark, older, table)  # records from before and after those merged
+    N.merge_into_table(spark, older, table)
+    assert_same_rows(N.read_merged_names(spark, table), sf001, N.NAME_LATEST_UPSERT_SQL)
 
 
 def test_parquet_target_replaces_a_replayed_batch(spark):
@@ -123,8 +123,10 @@ def test_latest_state_merge_is_incremental_and_replay_safe(spark, sf001):
     rows = rows.where("is_object").withColumn(
         "_half", F.percent_rank().over(Window.partitionBy("topic", "partition").orderBy("offset"))).cache()
     first, second = rows.where("_half < 0.5"), rows.where("_half >= 0.5")
-    P.merge_latest_state(spark, first, table)
     P.merge_latest_state(spark, second, table)
+    number, _ = VersionedTable(table).begin(spark)
+    RecordLedger(table).note(first, number)  # a merge that was cut off after it noted its records
+    P.merge_latest_state(spark, first, table)  # an older batch merged later
     P.merge_latest_state(spark, second, table)  # a replayed batch
     got = P.read_latest_state(spark, table)
     want = P.product_latest_state(spark, sf001)

@@ -47,7 +47,7 @@ DEFAULT_ROWS_PER_BUCKET = 100_000
 
 
 def quantile_bounds(df: DataFrame, order_col: str, buckets: int | None = None,
-                    relative_error: float | None = None) -> list[float]:
+                    relative_error: float | None = None, one_in: int = 1) -> list[float]:
     """Approximate quantiles cutting a numeric column into balanced buckets.
 
     One aggregate job returns the row count and a quantile sketch to the driver
@@ -55,7 +55,8 @@ def quantile_bounds(df: DataFrame, order_col: str, buckets: int | None = None,
     about ``tidepool.ordering.rowsPerBucket`` rows each (100,000 by default),
     at most ``buckets`` (four per shuffle partition by default). Any bounds give
     correct scans; good bounds only balance the work, so they may come from a
-    cheaper column that follows the order closely.
+    cheaper column that follows the order closely, or from a sample of one in
+    ``one_in`` rows.
     """
     n = buckets or default_buckets(df)
     if n <= 1:
@@ -65,7 +66,7 @@ def quantile_bounds(df: DataFrame, order_col: str, buckets: int | None = None,
     err = relative_error if relative_error is not None else 1.0 / (4 * n)
     row = df.agg(F.count(order_col).alias("rows"),
                  F.percentile_approx(F.col(order_col).cast("double"), probs, int(1 / err)).alias("q")).first()
-    wanted = max(1, min(n, math.ceil((row["rows"] or 0) / max(1, per_bucket))))
+    wanted = max(1, min(n, math.ceil((row["rows"] or 0) * one_in / max(1, per_bucket))))
     found = row["q"] or []
     picked = [found[round(k * n / wanted) - 1] for k in range(1, wanted)] if wanted > 1 else []
     return sorted({float(x) for x in picked if x is not None and not math.isnan(x)})

@@ -17,6 +17,7 @@ from tidepool.functions.time import utc_day_of_millis
 from tidepool.operators.patterns import DISCARDED, MATCHED, TIMED_OUT, classify_starts, with_next_event
 from tidepool.operators.watermark import is_late, with_watermark_before
 from tidepool.operators.ordering import quantile_bounds
+from tidepool.sinks.targets import own_table
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records
 
@@ -55,15 +56,22 @@ def timed_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_bounds(spark: SparkSession, folder: str, buckets: int | None = None) -> list[float]:
-    """Bucket bounds in epoch milliseconds, sketched from the record timestamps.
-
-    Record time is event time plus a short lag, so the same bounds balance both
-    the arrival-order scan and the event-time scan; the sketch reads one Parquet
-    column and parses no JSON."""
+    """Bucket bounds of the arrival order in epoch milliseconds, sketched from the
+    record timestamps; the sketch reads one Parquet column and parses no JSON."""
     ts = read_table(spark, folder, TABLE).select((F.unix_micros("timestamp") / 1000).alias("_ms"))
     return quantile_bounds(ts, "_ms", buckets)
 
 
+def event_time_bounds(spark: SparkSession, folder: str, one_in: int = 16) -> list[float]:
+    """Bucket bounds of the event-time order, from the payloads of one in ``one_in`` records.
+
+    A replayed topic has record times far from its event times, so those cannot
+    balance this order. Bounds never change a result."""
+    some = F.pmod(F.xxhash64("partition", "offset"), F.lit(one_in)) == 0
+    events = decode(read_table(spark, folder, TABLE).where(some))
+    return quantile_bounds(events, "time", one_in=one_in)
+
+
 def with_lateness(events: DataFrame, bounds: list[float] | None = None) -> DataFrame:
     """Adds ``watermark`` (as the event arrived) and ``late``."""
     staged = events.withColumn("_arrival_ms", F.unix_micros("timestamp") / 1000)
@@ -98,28 +106,28 @@ def with_next(kept: DataFrame, keyed: bool, bounds: list[float] | None = None) -
 
 
 def next_events(spark: SparkSession, folder: str, keyed: bool) -> DataFrame:
-    """Kept events with their next kept event, sharing one cheap sketch for both scans."""
-    bounds = time_bounds(spark, folder)
-    return with_next(kept_events(spark, folder, bounds), keyed, bounds)
+    """Kept events with their next kept event."""
+    kept = kept_events(spark, folder, time_bounds(spark, folder))
+    return with_next(kept, keyed, event_time_bounds(spark, folder))
 
 
 # --- jobs -----------------------------------------------------------------
 
 def late_behaviour_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Events the watermark drops as too late, with the watermark they missed."""
+    """Events the watermark drops as too late, with the watermark they missed, in a table of their own."""
     out = with_lateness(timed_events(spark, folder), time_bounds(spark, folder))
-    return out.where(F.col("late")).select(
-        "partition", "offset", "time", F.col("watermark").cast("bigint").alias("watermark"))
+    return own_table(out.where(F.col("late")).select(
+        "partition", "offset", "time", F.col("watermark").cast("bigint").alias("watermark")), "late_behaviour")
 
 
 def behaviour_decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot enter sequence detection, with the first reason that applies."""
+    """Records that cannot enter sequence detection, with the first reason that applies, in a table of their own."""
     d = decode(read_records(spark, folder, TABLE, columns=RECORD_COLS))
     reason = (F.when(F.col("raw").isNull(), F.lit("null_value"))
               .when(~F.col("is_object"), F.lit("not_an_object"))
               .when(F.col("time").isNull(), F.lit("no_time")))
-    return (d.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", "raw"))
+    return own_table(d.withColumn("reason", reason).where(F.col("reason").isNotNull())
+                     .select("partition", "offset", "reason", "raw"), "behaviour_rejects")
 
 
 def order_then_pay_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tidepool.functions import json as J
 from tidepool.operators.changelog import upsert_changes
 from tidepool.operators.ordering import bucket_of, neighbour_in_order, quantile_bounds
+from tidepool.sinks.targets import own_table
+from tidepool.sinks.versions import VersionedTable
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records
 
@@ -61,9 +63,10 @@ def messages(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
 # --- jobs -----------------------------------------------------------------
 
 def name_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records strict decoding would reject, per topic, with the first reason that applies."""
+    """Records strict decoding would reject, per topic, with the first reason that applies, in a table of their own."""
     c = classify(read_records(spark, folder, TABLE, columns=["value"]))
-    return c.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw")
+    return own_table(c.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
+                     "name_quarantine")
 
 
 def name_table_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,20 +101,35 @@ def name_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merged_names(read_table(spark, folder, TARGET), latest)
 
 
-def merge_into_table(spark: SparkSession, msgs: DataFrame, table_path: str) -> None:
-    """Merge the latest names into the Parquet name table at ``table_path``.
+LATEST_TYPE = "struct<timestamp: timestamp, partition: int, offset: bigint>"
+MERGED_SCHEMA = f"id INT, name STRING, loaded_at TIMESTAMP, _latest {LATEST_TYPE}"
 
-    The merged table is checkpointed to the session's reliable checkpoint folder,
-    which cuts its lineage to the table's files, and then written over the table
-    by Spark. Running the merge again with the same messages gives the same table.
+
+def merge_into_table(spark: SparkSession, msgs: DataFrame, table_path: str, initial: DataFrame | None = None) -> None:
+    """Merge the latest names into the versioned name table at ``table_path``.
+
+    The first merge starts from ``initial`` (id, name, loaded_at). A messaged id keeps the
+    arrival position of its name, and only a later message replaces it. So batches may be
+    merged in any order, and again, with the same result.
     """
-    from tidepool.session import checkpoint_root
-    checkpoint_root(spark)
-    existing = spark.read.parquet(table_path)
-    if "updated_at" in existing.columns:
-        existing = existing.withColumnRenamed("updated_at", "loaded_at")
-    merged = merged_names(existing.select("id", "name", "loaded_at"), latest_names(msgs)).checkpoint()
-    merged.withColumnRenamed("updated_at", "loaded_at").write.mode("overwrite").parquet(table_path)
+    table = VersionedTable(table_path)
+    existing = table.read(spark, MERGED_SCHEMA)
+    if existing is None:
+        existing = initial if initial is not None else spark.createDataFrame([], "id INT, name STRING, loaded_at TIMESTAMP")
+        existing = existing.select("id", "name", "loaded_at", F.lit(None).cast(LATEST_TYPE).alias("_latest"))
+    position = F.struct(*ARRIVAL_ORDER).cast(LATEST_TYPE)
+    named = msgs.where(F.col("id").isNotNull()).select("id", "name", F.col("timestamp").alias("loaded_at"), position.alias("_latest"))
+    messaged = (existing.where(F.col("_latest").isNotNull()).unionByName(named)
+                .groupBy("id").agg(F.max_by(F.struct("name", "loaded_at", "_latest"), "_latest").alias("_l"))
+                .select("id", "_l.*"))
+    others = existing.where(F.col("_latest").isNull()).join(messaged.select("id"), "id", "left_anti")
+    number, _ = table.begin(spark)
+    table.finish(others.unionByName(messaged), number)
+
+
+def read_merged_names(spark: SparkSession, table_path: str) -> DataFrame:
+    """The name table after the last finished merge."""
+    return VersionedTable(table_path).read(spark, MERGED_SCHEMA).select("id", "name", F.col("loaded_at").alias("updated_at"))
 
 
 def name_upsert_changelog(spark: SparkSession, folder: str) -> DataFrame:

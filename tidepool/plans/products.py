@@ -17,10 +17,12 @@ from tidepool.functions import json as J
 from tidepool.functions.time import day_key, hour_key, seconds_to_timestamp
 from tidepool.operators.ordering import quantile_bounds
 from tidepool.operators.watermark import with_watermark_before
+from tidepool.session import checkpoint_root, new_work_dir
+from tidepool.sinks.versions import VersionedTable
 from tidepool.sources.tables import read_table
-from tidepool.session import new_work_dir
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records, stream_records
 from tidepool.streaming import landing
+from tidepool.streaming.ledger import RecordLedger
 
 TABLE = "product_log_records"
 FIELDS = ["id", "name", "description", "es"]
@@ -274,61 +276,35 @@ SELECT topic, "partition", "offset", id, log_ts, watermark FROM (
 
 
 STATE_SCHEMA = ("id INT, name STRING, description STRING, log_ts TIMESTAMP, updated_at TIMESTAMP, versions BIGINT, "
-                "_latest STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>, _merged MAP<INT, BIGINT>")
+                "_latest STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>")
 
 
 def merge_latest_state(spark: SparkSession, decoded: DataFrame, table_path: str) -> None:
-    """Upsert decoded product records into the latest-state table at ``table_path``.
-
-    Besides the visible columns, each product row keeps the arrival position of
-    its latest record and, per topic partition, the highest offset merged so far
-    (at most one entry per partition). A record at or below that offset was
-    already counted, so merging a replayed or re-delivered batch again changes
-    nothing; newer records add to ``versions`` and may replace the latest row.
-    The merged table is checkpointed (cutting its lineage to the table's files)
-    and then written over the table by Spark.
+    """Upsert decoded product records into the versioned latest-state table at ``table_path``.
+
+    A ledger beside the table holds the records merged so far, so each counts once in
+    ``versions`` however late or often it comes. The row with the latest arrival position
+    stays. So batches may be merged in any order, and again, with the same result. A merge
+    that was cut off leaves the last finished version, and its ledger entries are ignored.
     """
-    from tidepool.session import checkpoint_root
-    from tidepool.sinks.files import exists
     checkpoint_root(spark)
+    table, ledger = VersionedTable(table_path), RecordLedger(table_path)
+    number, unfinished = table.begin(spark)
     new = decoded.where(F.col("id").isNotNull()).select(
-        "id", "name", "description", "log_ts", "timestamp", "partition", "offset")
-    existing = (spark.read.schema(STATE_SCHEMA).parquet(table_path) if exists(spark, table_path)
-                else spark.createDataFrame([], STATE_SCHEMA))
-    seen = existing.select("id", "_merged")
-    fresh = (new.join(seen, "id", "left")
-             .where(F.coalesce(F.col("offset") > F.element_at("_merged", F.col("partition")), F.lit(True)))
-             .drop("_merged"))
-    position = F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
-    # one row per (id, partition) first, so each id's offset map has at most one
-    # entry per topic partition however hot the id is
-    per_part = fresh.groupBy("id", "partition").agg(
-        F.max_by(F.struct("name", "description", "log_ts", F.col("timestamp").alias("updated_at"),
-                          position.alias("_latest")), position).alias("_n"),
-        F.count(F.lit(1)).alias("_count"), F.max("offset").alias("_max_offset"))
-    batch = per_part.groupBy("id").agg(
-        F.max_by("_n", F.col("_n._latest")).alias("_n"), F.sum("_count").alias("_new_versions"),
-        F.map_from_entries(F.collect_list(F.struct("partition", "_max_offset"))).alias("_batch_offsets"))
-    e, b = existing.alias("e"), batch.alias("b")
-    newer = F.col("e._latest").isNull() | (F.col("b._n._latest") > F.col("e._latest"))
-    take_new = F.col("b._n").isNotNull() & newer
-
-    def pick(field: str):
-        return F.when(take_new, F.col(f"b._n.{field}")).otherwise(F.col(f"e.{field}"))
-
-    merged_offsets = F.map_zip_with(F.coalesce(F.col("e._merged"), F.create_map().cast("map<int,bigint>")),
-                                    F.coalesce(F.col("b._batch_offsets"), F.create_map().cast("map<int,bigint>")),
-                                    lambda k, x, y: F.greatest(x, y))
-    out = e.join(b, F.col("e.id") == F.col("b.id"), "full_outer").select(
-        F.coalesce(F.col("e.id"), F.col("b.id")).alias("id"), pick("name").alias("name"),
-        pick("description").alias("description"), pick("log_ts").alias("log_ts"),
-        pick("updated_at").alias("updated_at"),
-        (F.coalesce(F.col("e.versions"), F.lit(0)) + F.coalesce(F.col("b._new_versions"), F.lit(0)))
-        .alias("versions"),
-        pick("_latest").alias("_latest"), merged_offsets.alias("_merged"))
-    out.checkpoint().write.mode("overwrite").parquet(table_path)
+        "topic", "partition", "offset", "timestamp", "id", "name", "description", "log_ts")
+    fresh = ledger.fresh(new, *unfinished).checkpoint()
+    position = F.struct("timestamp", "partition", "offset")
+    rows = fresh.select("id", "name", "description", "log_ts", F.col("timestamp").alias("updated_at"),
+                        F.lit(1).cast("bigint").alias("versions"), position.alias("_latest"))
+    existing = table.read(spark, STATE_SCHEMA)
+    if existing is not None:
+        rows = existing.unionByName(rows)
+    latest = F.max_by(F.struct("name", "description", "log_ts", "updated_at", "_latest"), "_latest")
+    merged = rows.groupBy("id").agg(latest.alias("_l"), F.sum("versions").alias("versions"))
+    ledger.note(fresh, number)
+    table.finish(merged.select("id", "_l.name", "_l.description", "_l.log_ts", "_l.updated_at", "versions", "_l._latest"), number)
 
 
 def read_latest_state(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(table_path).select(
-        "id", "name", "description", "log_ts", "updated_at", "versions")
+    """The state after the last finished merge."""
+    return VersionedTable(table_path).read(spark, STATE_SCHEMA).drop("_latest")

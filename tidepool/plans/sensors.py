@@ -17,6 +17,7 @@ from tidepool.operators.changelog import mean_changes, top2_changes
 from tidepool.operators.means import running_mean_exact
 from tidepool.operators.ordering import running_top2
 from tidepool.operators.topk import rankable, top_k
+from tidepool.sinks.targets import own_table
 from tidepool.sources import sensor_text
 from tidepool.sources.tables import read_table
 
@@ -73,8 +74,8 @@ def sensor_token_counts(spark: SparkSession, folder: str, on_bad_line: str = "sk
 
 
 def sensor_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that do not decode, with the reason."""
-    return sensor_text.line_rejects(lines(spark, folder))
+    """Lines that do not decode, with the reason, in a table of their own."""
+    return own_table(sensor_text.line_rejects(lines(spark, folder)), "sensor_rejects")
 
 
 def sensor_mean_final(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:

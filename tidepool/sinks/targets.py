@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.session import new_work_dir
+
 BATCH_ID = "batch_id"
 ATTEMPT_AT = "attempt_at"
 
@@ -55,6 +57,13 @@ class JdbcTarget:
         return without_replays(spark.read.jdbc(self.url, self.table, properties=self.properties))
 
 
+def own_table(rows: DataFrame, name: str) -> DataFrame:
+    """Writes rows, such as rejects, to a new table under the checkpoint root and returns it as read back."""
+    path = f"{new_work_dir(rows.sparkSession, name)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def without_replays(df: DataFrame) -> DataFrame:
     """Rows of the last attempt of each batch (one small aggregate per batch id, joined back)."""
     last = df.groupBy(BATCH_ID).agg(F.max(ATTEMPT_AT).alias("_last"))

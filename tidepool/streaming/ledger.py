@@ -22,13 +22,13 @@ class RecordLedger:
     def __init__(self, checkpoint_path: str):
         self.path = f"{checkpoint_path.rstrip('/')}/ledger"
 
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records of ``batch`` that no other micro-batch took, each once."""
+    def fresh(self, batch: DataFrame, *ignored: int) -> DataFrame:
+        """The records of ``batch``, each once, that no micro-batch took but those with an ``ignored`` id."""
         spark, batch = batch.sparkSession, batch.dropDuplicates(RECORD_ID)
         if not exists(spark, self.path):
             return batch
         days = [r[0] for r in batch.select(_day()).distinct().collect()]
-        taken = spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+        taken = spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("day").isin(days) & ~F.col("batch_id").isin(*ignored))
         return batch.join(taken.select(*RECORD_ID), RECORD_ID, "left_anti")
 
     def note(self, records: DataFrame, batch_id: int) -> None:
