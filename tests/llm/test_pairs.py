@@ -93,7 +93,7 @@ def test_vectors_against_all_pairs(spark):
 
 def shingles(line):
     words = line.split()
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
 
 
 @pytest.mark.parametrize("block_rows", [5000, 7])
@@ -116,3 +116,11 @@ def test_repeated_lines_against_all_pairs(spark, block_rows, monkeypatch):
             before += [own] if own else []
         want[i] = "\n".join(kept)
     assert {i: got[i].text for i in want} == want
+    assert got[None].text == f"{lines[3]}\nshort"
+
+
+def test_short_lines_go_when_all_their_words_repeat(spark):
+    docs = [(1, "All rights reserved.\n\nhome", "b", 1), (2, "Home\n\n All  rights reserved.\nrights All reserved.", "b", 1),
+            (3, "home\nAll rights\nAll rights\n", "b", 1)]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {1: docs[0][1], 2: "Home\n\nrights All reserved.", 3: "All rights\n"}
