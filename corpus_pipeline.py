@@ -40,9 +40,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every group of near duplicates: the first by doc_id.
+
+    Rows that repeat a doc_id are duplicates like any others. A row without an id comes last
+    in its group, so it stays only if no other row of the group has one.
+    """
+    path = new_work_dir(spark, "numbered") + "/rows"
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number"))
+    kept = groups.join(rows.select("number", "row.doc_id"), "number").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import one_of_each
 from tidepool.llm.components import components
 from tidepool.llm.embeddings import similar_vectors
 from tidepool.llm.lines import without_repeated_lines
@@ -58,6 +59,13 @@ def test_fingerprints_and_groups_of_documents(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    texts = [" ".join(random.Random(i).choices("abcdefghij", k=50)) for i in range(4)]
+    rows = [(7, texts[0]), (7, texts[0]), (3, texts[1]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[3], rows[5], rows[7]], key=str)
+
+
 def test_no_near_fingerprint_is_missed_across_shards(spark):
     rng = random.Random(3)
     codes = [rng.getrandbits(64) for _ in range(3000)]
