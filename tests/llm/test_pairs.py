@@ -99,6 +99,20 @@ def test_vectors_against_all_pairs(spark):
     assert similar_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.35, 0.7])
+def test_links_within_a_large_group_of_near_copies(spark, share):
+    rng, count = np.random.default_rng(6), 1200
+    vectors = rng.normal(size=(count, 32))
+    group = int(share * count)
+    vectors[:group] = vectors[0] + rng.normal(size=(group, 32)) * 0.13 * np.linalg.norm(vectors[0]) / np.sqrt(32)
+    vectors = vectors.astype(np.float32)
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.98).sum() - count
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), block_rows=500)
+    assert true > group and 0.97 * true <= sum(r.n_links for r in found.collect()) <= true
+
+
 def shingles(line):
     words = line.split()
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}

@@ -30,17 +30,32 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))
 
 
+def _apart(candidates: np.ndarray, most: int, cosine: float = 0.9) -> np.ndarray:
+    """The first ``most`` candidates that are not close to one chosen before.
+
+    So a large group of near copies gets one pivot. With many, noise alone would order them
+    for its members, which then would share few.
+    """
+    unit, chosen = _unit(candidates), []
+    closest = np.full(len(unit), -1.0)
+    for i in range(len(unit)):
+        if len(chosen) < most and closest[i] < cosine:
+            chosen.append(i)
+            closest = np.maximum(closest, unit @ unit[i])
+    return candidates[chosen]
+
+
 def pivot_lists(vectors: DataFrame, pivots: int = 128, prefix: int = 8) -> DataFrame:
     """A row (pivot, near) for each of the ``prefix`` nearest pivots of every vector.
 
     ``near`` has all of them. Each vector length has pivots of its own, at most ``pivots``
-    vectors chosen by a hash.
+    vectors that lie apart, out of eight times as many chosen by a hash.
     """
     sizes = [r[0] for r in vectors.select("size").distinct().collect()]
     points = {}
     for size in sizes:
-        rows = vectors.where(F.col("size") == size).select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(pivots)
-        points[size] = np.array([r.embedding for r in rows.collect()], np.float64).reshape(-1, size)
+        rows = vectors.where(F.col("size") == size).select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(8 * pivots)
+        points[size] = _apart(np.array([r.embedding for r in rows.collect()], np.float64).reshape(-1, size), pivots)
 
     @F.arrow_udf("array<int>")
     def nearest(batch: pa.Array) -> pa.Array:
