@@ -87,6 +87,11 @@ def test_ratio_separates_junk_from_trusted_text(spark):
     assert rules.judge_documents(docs.limit(0), labels).count() == 0
 
 
+def test_all_good_documents_outside_the_held_out_fold_are_trusted(spark):
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    assert 36_000 < rules.trusted_ids(labels).count() < 39_000
+
+
 def held_out(spark, folder, table):
     rows = table.where("held_out").select("doc_id", "score", "predicted").toPandas()
     return rows.merge(spark.read.parquet(f"{folder}/labels.parquet").toPandas(), on="doc_id")

@@ -54,12 +54,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prio
                text: str = "text", doc_id: str = "doc_id") -> list[float]:
     """Log of trusted over raw probability for every bucket, from the n-grams of all documents.
 
-    ``trusted`` has the ids of the trusted documents and must be small enough to broadcast.
-    ``prior`` n-grams are added to the count of a bucket and to what the raw corpus lets
+    ``trusted`` has the ids of the trusted documents, any number of them. ``prior`` n-grams are added to the count of a bucket and to what the raw corpus lets
     expect, so the ratio of a bucket with little evidence stays near 1.
     """
     marked = docs.select(F.col(doc_id).alias("doc_id"), text).join(
-        F.broadcast(trusted.toDF("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left")
+        trusted.toDF("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
     hashes = _with_words(marked, text).select(F.explode(F.concat("_hashes", "_pairs")).alias("hash"), "trusted")
     counts = (hashes.groupBy(F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket"))
               .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
@@ -94,11 +93,9 @@ def judge(docs: DataFrame, ratios: list[float], least: float = -0.3, text: str =
     return docs.withColumns({c: F.col("_judged")[c] for c in judged}).drop("_judged")
 
 
-def trusted_ids(labels: DataFrame, most: int = 20_000) -> DataFrame:
-    """About ``most`` documents labelled good, chosen by a hash, without the fold held out for tests."""
-    good = labels.where(F.col("quality") == 1).where(fold("doc_id", 4) != 2).select("doc_id")
-    share = min(1.0, most / max(good.count(), 1))
-    return good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * most)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """All documents labelled good, without the fold held out for tests."""
+    return labels.where(F.col("quality") == 1).where(fold("doc_id", 4) != 2).select("doc_id")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
