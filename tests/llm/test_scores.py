@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tidepool.llm import language, licences, quality, rules, tokens, toxicity
 from tidepool.llm.packing import pack
+from tidepool.llm.samples import fold
 
 ODD = [None, "", " \n\t", "a", "1 2 3", "Ünï çødé 한글 ΑΣ ̈x", "x" * 30_000, "one two\n" * 3000, "a \x1c b", "it's  we'll\n\n ok "]
 DOCS = "doc_id long, text string, score string, kept string"  # the last two clash with added columns
@@ -89,7 +90,14 @@ def test_ratio_separates_junk_from_trusted_text(spark):
 
 def test_all_good_documents_outside_the_held_out_fold_are_trusted(spark):
     labels = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
-    assert 36_000 < rules.trusted_ids(labels).count() < 39_000
+    assert 36_000 < sum(ids.count() for ids in rules.trusted_ids(labels)) < 39_000
+
+
+def test_rules_catch_held_out_junk_and_keep_good_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = rules.document_rules(spark, folder).where("NOT base_failed").join(labels.where(fold("doc_id", 4) == 2), "doc_id").toPandas()
+    assert judged[judged.quality == 0].kept.mean() < 0.05 and judged[judged.quality == 1].kept.mean() > 0.995
 
 
 def held_out(spark, folder, table):

@@ -93,14 +93,25 @@ def judge(docs: DataFrame, ratios: list[float], least: float = -0.3, text: str =
     return docs.withColumns({c: F.col("_judged")[c] for c in judged}).drop("_judged")
 
 
-def trusted_ids(labels: DataFrame) -> DataFrame:
-    """All documents labelled good, without the fold held out for tests."""
-    return labels.where(F.col("quality") == 1).where(fold("doc_id", 4) != 2).select("doc_id")
+def trusted_ids(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ids of all documents labelled good, without the fold held out for tests: nine tenths to count, the others to set the threshold."""
+    good = labels.where(F.col("quality") == 1).where(fold("doc_id", 4) != 2).select("doc_id")
+    counted = F.pmod(F.xxhash64("doc_id"), F.lit(10)) > 0
+    return good.where(counted), good.where(~counted)
+
+
+def least_ratio(unseen: DataFrame, ratios: list[float], below: float = 0.05) -> float | None:
+    """A threshold just below the lowest percentile of trusted documents that the counts did not use; None without any."""
+    lowest = judge(unseen, ratios).where("NOT base_failed").select(F.percentile("ratio", F.lit(0.01))).first()[0]
+    return None if lowest is None else min(lowest, 0.0) - below
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judges ``docs`` by the rules, with documents that ``labels`` calls good as the trusted corpus."""
-    return judge(docs, log_ratios(docs, trusted_ids(labels)))
+    counted, unseen = trusted_ids(labels)
+    ratios = log_ratios(docs, counted)
+    least = least_ratio(docs.select("doc_id", "text").join(unseen, "doc_id", "left_semi"), ratios)
+    return judge(docs, ratios) if least is None else judge(docs, ratios, least)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
