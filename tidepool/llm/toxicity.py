@@ -3,7 +3,8 @@
 A window of words (one word, unless set wider) is the average of the embeddings of its character n-grams, and a
 linear softmax reads that average. Embeddings and softmax are trained jointly, so an
 unseen misspelling shares n-grams with words seen in training. A text is as toxic as
-its worst window, so a short insult in a long text counts in full.
+its few worst windows on average. So a short insult in a long text counts, and so do
+several words that are only suspicious together.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tidepool.sources.tables import read_table
 GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 WINDOW = 1
+#: Windows that decide on a text.
+WORST = 3
 
 _SPACED = np.where(BLANKS, 32, LOWER).astype(np.uint32)
 
@@ -64,7 +67,7 @@ class SubwordModel:
     shift: float = 0.0
 
     def worst(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Largest window margin of every text; minus infinity where it has no word."""
+        """Mean of the ``WORST`` largest window margins of every text; minus infinity where it has no word."""
         total, count = np.zeros(len(data) + 1), np.zeros(len(data) + 1, np.int64)
         each, some = np.zeros(len(data), np.float32), np.zeros(len(data), np.int8)
         for bucket, whole in _grams(data):
@@ -78,7 +81,10 @@ class SubwordModel:
             end = np.append(start[1:], len(data))
             end = np.minimum(end, offsets[text + 1])
             value = (total[end] - total[start]) / np.maximum(count[end] - count[start], 1) + self.bias
-            np.maximum.at(worst, text, value)
+            order = np.lexsort((-value, text))
+            order = order[np.arange(len(text)) - np.searchsorted(text, text) < WORST]
+            sums, sizes = (np.bincount(text[order], w, len(worst)) for w in (value[order], None))
+            worst[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0]
         return worst
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
@@ -110,11 +116,12 @@ class _Bags:
 
 
 def train(samples: list[tuple[str, int]], width: int = 8, epochs: int = 8, whole_epochs: int = 4,
-          batch: int = 128, rate: float = 0.5, seed: int = 1) -> SubwordModel:
+          batch: int = 128, rate: float = 0.5, seed: int = 1, odds: float = 1.0) -> SubwordModel:
     """Fits embeddings and softmax by adaptive gradient steps on windows.
 
     Only texts carry labels. The first epochs average whole texts. In the others every
-    text teaches through its worst window so far, clean ones also through a random one.
+    text teaches through its ``WORST`` worst windows so far, clean ones also through a random one.
+    ``odds`` is how many toxic texts there are for a clean one where the model is used.
     """
     rng = np.random.default_rng(seed)
     bags = _Bags([t for t, _ in samples])
@@ -132,7 +139,8 @@ def train(samples: list[tuple[str, int]], width: int = 8, epochs: int = 8, whole
             size = np.maximum(np.diff(bags.start), 1)
             sums = np.concatenate([[0], np.cumsum(margin[bags.ids], dtype=np.float64)])
             value = (sums[bags.start[1:]] - sums[bags.start[:-1]]) / size
-            worst = np.lexsort((value, bags.text))[last - 1]
+            order = np.lexsort((value, bags.text))
+            worst = np.concatenate([order[last[per_text[texts] > k] - 1 - k] for k in range(WORST)])
             chance = first + (rng.random(len(texts)) * per_text[texts]).astype(np.int64)
             first = np.concatenate([worst, chance[label[texts] == 0]])
             last = first + 1
@@ -161,7 +169,9 @@ def train(samples: list[tuple[str, int]], width: int = 8, epochs: int = 8, whole
             weight -= rate * 0.2 * slope / np.sqrt(past_weight)
             bias -= rate * error.mean(0)
     model = SubwordModel((embedding @ (weight[:, 1] - weight[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
-    return _calibrate(model, samples, label)
+    model = _calibrate(model, samples, label)
+    model.shift += float(np.log(odds))
+    return model
 
 
 def _calibrate(model: SubwordModel, samples: list[tuple[str, int]], label: np.ndarray) -> SubwordModel:
@@ -211,6 +221,7 @@ def document_toxicity(spark: SparkSession, folder: str, per_label: int = 900, ma
     held_out = fold("doc_id", 3) == 1
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
     samples = labelled_texts(docs, labels, per_label, max_chars)
-    model = train(samples) if {y for _, y in samples} == {0, 1} else None
+    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    model = train(samples, odds=counts[1] / counts[0]) if {y for _, y in samples} == {0, 1} else None
     scored = add_toxicity(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
