@@ -2,8 +2,9 @@
 
 import random
 import zlib
+from collections import Counter
 
-from tidepool.llm.spelling import spelling_variants, words_of
+from tidepool.llm.spelling import spelling_variants, count_words
 
 
 def one_edit(a, b):
@@ -39,7 +40,7 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     counts = {w: rng.choice([5, 6, 25, 26, 125, 130, 700]) for w in sorted(words)}
     counts |= {"aaaaaa": 5, "aaaaaaa": 25, "aaaaaaaa": 125, "aaaaaaaaa": 625, "aaaaaaaaaa": 3125}
     rows = [(w, n) for w, n in counts.items()] + [("zzzzzzzz", 4), (None, 9)]
-    frame = spark.createDataFrame(rows, "word string, n int").selectExpr("explode(array_repeat(word, n)) AS word")
+    frame = spark.createDataFrame(rows, "word string, n long")
     got = {r.word: (r.n, r.n_near, r.form, r.form_n, r.root) for r in spelling_variants(frame).collect()}
     assert got == expected(counts)
     assert spelling_variants(frame.limit(0)).count() == 0
@@ -49,13 +50,13 @@ def test_words_and_planted_misspellings(spark):
     docs = [(1, "Straßen ÉCOLES été, naïvément Kelvin\u212A x1abcdefg", 0), (2, None, 0), (None, "ABCDEF abcdef", 0), (3, "", 0)]
     docs += [(i, "Gardening gardens", 1) for i in range(100, 400)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, word int")  # the last clashes with a working column
-    plain = [r.word for r in words_of(frame).collect()]
-    assert sorted(plain)[:7] == ["abcdef", "abcdef", "abcdefg", *["gardening"] * 4]
-    assert {"straßen", "Écoles", "kelvin"} <= set(plain) and len(plain) == 606
+    plain = {r.word: r.n for r in count_words(frame).collect()}
+    assert plain == {"abcdef": 2, "abcdefg": 1, "gardening": 300, "gardens": 300, "straßen": 1, "Écoles": 1,
+                     "na\u00efvement": 1, "kelvin": 1}
     want = []
     for i, text, _ in docs[4:]:
         for run in text.lower().split():
             h = zlib.crc32(f"{i}:{run}".encode())
             want.append(run[:h % len(run)] + run[h % len(run) + 1:] if h % 9 == 0 else run)
-    got = [r.word for r in words_of(frame.where("doc_id > 99"), one_in=9).collect()]
-    assert sorted(got) == sorted(w for w in want if len(w) > 5) and len(set(got)) > 2
+    got = {r.word: r.n for r in count_words(frame.where("doc_id > 99"), one_in=9).collect()}
+    assert got == Counter(w for w in want if len(w) > 5) and len(got) > 2

@@ -11,8 +11,13 @@ stand after one edit: where they were, or one further. Words that share a key ar
 from __future__ import annotations
 
 import math
-import string
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +25,41 @@ from tidepool.session import checkpoint_root
 from tidepool.sources.tables import read_table
 
 
-def words_of(docs: DataFrame, least: int = 6, one_in: int | None = None) -> DataFrame:
-    """(word) for every run of at least ``least`` Latin letters in ``text``, with A to Z in lower case.
+def count_words(docs: DataFrame, least: int = 6, one_in: int | None = None) -> DataFrame:
+    """(word, n) for all runs of at least ``least`` Latin letters in ``text``, with A to Z in lower case.
 
-    With ``one_in``, runs lose a letter where a checksum of ``doc_id`` and the run is divisible by it:
+    With ``one_in``, a run loses a letter where the checksum of ``doc_id`` and the run is divisible by it:
     misspellings at known places, to measure how well they are found. A null text gives
     nothing, a null doc_id counts as an empty one.
     """
-    runs = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"),
-                       F.explode(F.regexp_extract_all("text", F.lit(f"([A-Za-zÀ-ÿ]{{{least},}})"))).alias("run"))
-    lower = (F.when(F.col("run").rlike("[À-Þ]"), F.translate("run", string.ascii_uppercase, string.ascii_lowercase))
-             .otherwise(F.lower("run")))
-    runs = runs.select("doc_id", lower.alias("word"))
-    if one_in is None:
-        return runs.select("word")
-    runs = runs.withColumn("sum", F.crc32(F.concat_ws(":", "doc_id", "word")))
-    cut = F.expr("concat(left(word, int(sum % length(word))), substr(word, int(sum % length(word)) + 2))")
-    return runs.select(F.when(F.col("sum") % one_in == 0, cut).otherwise(F.col("word")).alias("word")).where(F.length("word") >= least)
+    run = re.compile(f"[a-zÀ-ÿ]{{{least},}}")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for doc_id, text in ((i, t) for batch in batches for i, t in zip(batch[0].to_pylist(), batch[1])):
+            words = map(itemgetter(0), run.finditer((text.as_py() or "").encode().lower().decode()))  # bytes only lower A to Z
+            found.update(words if one_in is None else _misspelt(words, f"{doc_id}:".encode(), one_in))
+            if len(found) > 500_000:
+                yield _rows(found)
+                found = Counter()
+        yield _rows(found)
+
+    parts = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text").mapInArrow(count, "word string, n long")
+    return parts.where(F.length("word") >= least).groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _misspelt(words: Iterable[str], document: bytes, one_in: int) -> Iterator[str]:
+    start = crc32(document)
+    for word in words:
+        total = crc32(word.encode(), start)
+        if total % one_in == 0:
+            at = total % len(word)
+            word = word[:at] + word[at + 1:]
+        yield word
+
+
+def _rows(counts: dict[str, int]) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
 
 def _keys(length: Column, longer: int) -> Column:
@@ -76,16 +99,16 @@ def with_roots(forms: DataFrame, factor: int) -> DataFrame:
     return roots
 
 
-def spelling_variants(words: DataFrame, least_count: int = 5, factor: int = 5) -> DataFrame:
-    """Groups the distinct values of ``word`` that occur at least ``least_count`` times.
+def spelling_variants(counts: DataFrame, least_count: int = 5, factor: int = 5) -> DataFrame:
+    """Groups the words of ``counts`` (word, n; each word once) that occur at least ``least_count`` times.
 
     Returns word, n, n_near (number of near words), form, form_n and root. The form is the
     commonest near word (of equally common ones the first in code-point order) if it occurs
     at least ``factor`` times as often as the word; otherwise null, as is form_n. The root is
-    where the forms lead, or the word itself. No words give no rows.
+    where the forms lead, or the word itself. An empty table gives no rows.
     """
-    checkpoint_root(words.sparkSession)
-    counts = words.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count).checkpoint()
+    checkpoint_root(counts.sparkSession)
+    counts = counts.select("word", "n").where(F.col("word").isNotNull() & (F.col("n") >= least_count)).checkpoint()
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(counts).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     found = counts.join(near, "word", "left")
@@ -98,5 +121,5 @@ def spelling_variants(words: DataFrame, least_count: int = 5, factor: int = 5) -
 
 def document_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Variants among all words of the documents, one run in 199 misspelt on purpose."""
-    words = words_of(read_table(spark, folder, "documents"), one_in=199)
-    return spelling_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+    counts = count_words(read_table(spark, folder, "documents"), one_in=199)
+    return spelling_variants(counts).select("word", "form", "root", "n", "n_near", "form_n")
