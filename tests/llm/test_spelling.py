@@ -47,7 +47,7 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
 
 
 def test_words_and_planted_misspellings(spark):
-    docs = [(1, "Straßen ÉCOLES été, naïvément Kelvin\u212A x1abcdefg", 0), (2, None, 0), (None, "ABCDEF abcdef", 0), (3, "", 0)]
+    docs = [(1, "Straßen ÉCOLES été, na\u00efvement Kelvin\u212A x1abcdefg", 0), (2, None, 0), (None, "ABCDEF abcdef", 0), (3, "", 0)]
     docs += [(i, "Gardening gardens", 1) for i in range(100, 400)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, word int")  # the last clashes with a working column
     plain = {r.word: r.n for r in count_words(frame).collect()}
