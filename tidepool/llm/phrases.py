@@ -23,8 +23,8 @@ from tidepool.llm.text import BLANKS, as_bytes, chunks, mix, words
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import read_table
 
-BLOCK_BYTES = 4 << 20
-GROUP_ROWS = 2_000_000
+BLOCK_BYTES = 2_000_000
+GROUP_ROWS = 1_000_000
 _BASE = 0xB5297A4D3F84D5B5
 _CODES = np.arange(256, dtype=np.uint8)
 _CODES[65:91] += 32
@@ -33,7 +33,7 @@ _CODES[9] = 32
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, lang, n_words, data) from (lang, text)."""
+    """(block, lang, n_words, length, data) from (lang, text); the data are compressed."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang in batch[0].unique():
@@ -43,8 +43,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start, stop in _cuts(data):
                     found = words(data[start:stop])[0]
                     if len(found):
-                        yield pa.record_batch({"block": [number], "lang": [lang.as_py()], "n_words": [len(found)],
-                                               "data": pa.array([data[start:stop].tobytes()], pa.binary())})
+                        packed = pa.compress(data[start:stop].tobytes(), "zstd", asbytes=True)
+                        yield pa.record_batch({"block": [number], "lang": [lang.as_py()], "n_words": [len(found)], "length": [stop - start],
+                                               "data": pa.array([packed], pa.binary())})
                         number += 1
 
 
@@ -91,6 +92,12 @@ class _Runs:
         return [b" ".join(self.data[a:b].split()).decode() for a, b in spans], np.bincount(group.ravel(), minlength=len(first))
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
 def _counted(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found, counts = np.unique(prints, return_counts=True)
     return found, counts.astype(np.uint32)
@@ -99,8 +106,8 @@ def _counted(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _send(groups: int):
     """(part, block, prints, counts) of the words and pairs of each block, dealt to ``groups`` parts by fingerprint."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, lang, data in ((b, v, d) for batch in batches for b, v, d in zip(*(c.to_pylist() for c in batch.columns))):
-            runs = _Runs(data, lang, 2)
+        for block, lang, length, data in _rows(batches):
+            runs = _Runs(pa.decompress(data, length, "zstd", asbytes=True), lang, 2)
             prints, counts = _counted(np.concatenate([runs.prints[1], runs.prints[2]]))
             part = (prints >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # rises with the fingerprint
             edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
@@ -129,8 +136,9 @@ def _common(least: int):
 def _spell(longest: int):
     """(lang, size, phrase, n) for the runs of a block whose words and pairs are all common."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, data, answers in ((v, d, a) for batch in batches for v, d, a in zip(*(c.to_pylist() for c in batch.columns))):
-            runs, common = _Runs(data, lang, longest), np.frombuffer(b"".join(answers or []), np.uint64)
+        for lang, length, data, answers in _rows(batches):
+            runs = _Runs(pa.decompress(data, length, "zstd", asbytes=True), lang, longest)
+            common = np.frombuffer(b"".join(answers), np.uint64)
             pairs = np.zeros(len(runs.start) + 1, np.int64)  # becomes the number of common pairs before each word
             pairs[runs.places[2] + 1] = np.isin(runs.prints[2], common)
             pairs = np.cumsum(pairs)
@@ -150,14 +158,14 @@ def common_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple
     """
     path = new_work_dir(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit("und")), "text").where("text <> ''")
-    texts.mapInArrow(_blocks, "block long, lang string, n_words long, data binary").write.parquet(f"{path}/blocks")
+    texts.mapInArrow(_blocks, "block long, lang string, n_words long, length long, data binary").write.parquet(f"{path}/blocks")
     blocks = docs.sparkSession.read.parquet(f"{path}/blocks")
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("words"))
     groups = max(8, (blocks.agg(F.sum("n_words")).first()[0] or 0) // GROUP_ROWS)
-    sent = blocks.select("block", "lang", "data").mapInArrow(_send(groups), "part long, block long, prints binary, counts binary")
+    sent = blocks.select("block", "lang", "length", "data").mapInArrow(_send(groups), "part long, block long, prints binary, counts binary")
     answers = sent.groupBy("part").applyInArrow(_common(least), "block long, prints binary").where("length(prints) > 0")
     answers = answers.groupBy("block").agg(F.collect_list("prints").alias("prints"))  # at most the words and pairs of a block
-    spelled = blocks.join(answers, "block").select("lang", "data", "prints").mapInArrow(_spell(longest), "lang string, size int, phrase string, n long")
+    spelled = blocks.join(answers, "block").select("lang", "length", "data", "prints").mapInArrow(_spell(longest), "lang string, size int, phrase string, n long")
     counts = spelled.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     counts.write.parquet(f"{path}/counts")
     return docs.sparkSession.read.parquet(f"{path}/counts"), totals
