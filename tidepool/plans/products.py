@@ -301,7 +301,7 @@ def merge_latest_state(spark: SparkSession, decoded: DataFrame, table_path: str)
         rows = existing.unionByName(rows)
     latest = F.max_by(F.struct("name", "description", "log_ts", "updated_at", "_latest"), "_latest")
     merged = rows.groupBy("id").agg(latest.alias("_l"), F.sum("versions").alias("versions"))
-    ledger.note(fresh, number)
+    ledger.note(fresh, number, *unfinished)
     table.finish(merged.select("id", "_l.name", "_l.description", "_l.log_ts", "_l.updated_at", "versions", "_l._latest"), number)
 
 

@@ -3,39 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidepool.sinks.files import exists
+from tidepool.operators.intervals import merged_ranges, outside, ranges_of
+from tidepool.sinks.snapshots import Snapshots
 from tidepool.sources.topics import RECORD_ID
 
-_SCHEMA = "topic STRING, partition INT, offset BIGINT, day BIGINT, batch_id BIGINT"
+PLACE = ["topic", "partition"]
 
 
 class RecordLedger:
-    """The ids of all records a stream has taken, by day of record time and micro-batch.
+    """The records a stream has taken, as ranges of offsets per topic partition.
 
-    A redelivery is an identical row, so it has the same record time: a micro-batch is
-    compared only with the days that it touches. Nothing is dropped for being late. A
-    micro-batch that runs again ignores what its earlier attempt noted.
+    Ranges grow together as the offsets between them arrive, so the ledger's size follows the
+    gaps in the topic, not the number of records or micro-batches. Nothing is dropped for being late.
+    A micro-batch that runs again ignores what its earlier attempt noted.
     """
 
     def __init__(self, checkpoint_path: str):
-        self.path = f"{checkpoint_path.rstrip('/')}/ledger"
+        self.taken = Snapshots(f"{checkpoint_path.rstrip('/')}/ledger", "topic STRING, partition INT, first BIGINT, last BIGINT")
 
     def fresh(self, batch: DataFrame, *ignored: int) -> DataFrame:
         """The records of ``batch``, each once, that no micro-batch took but those with an ``ignored`` id."""
-        spark, batch = batch.sparkSession, batch.dropDuplicates(RECORD_ID)
-        if not exists(spark, self.path):
-            return batch
-        days = [r[0] for r in batch.select(_day()).distinct().collect()]
-        taken = spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("day").isin(days) & ~F.col("batch_id").isin(*ignored))
-        return batch.join(taken.select(*RECORD_ID), RECORD_ID, "left_anti")
-
-    def note(self, records: DataFrame, batch_id: int) -> None:
-        """Notes the records of a micro-batch after its output is written."""
-        (records.select(*RECORD_ID, _day(), F.lit(int(batch_id)).alias("batch_id")).repartition("day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path))
-
+        taken, batch = self.taken.read(batch.sparkSession, *ignored), batch.dropDuplicates(RECORD_ID)
+        return batch if taken is None else outside(batch, taken, PLACE, "offset")
 
-def _day():
-    return F.expr("unix_seconds(timestamp) div 86400").alias("day")
+    def note(self, records: DataFrame, batch_id: int, *ignored: int) -> None:
+        """Notes the records of a micro-batch after its output is written."""
+        taken, ranges = self.taken.read(records.sparkSession, batch_id, *ignored), ranges_of(records, PLACE, "offset")
+        self.taken.write(merged_ranges(ranges if taken is None else ranges.unionByName(taken), PLACE), batch_id, *ignored)
