@@ -11,12 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.intervals import within
 from tidepool.operators.ordering import neighbour_in_order, quantile_bucket
 from tidepool.sources import checkpoints as C
 from tidepool.sources.tables import read_table
-from tidepool.sources.topics import RECORD_ID
+from tidepool.sources.topics import RECORD_ID, distinct_records
 
 FILES = "checkpoint_files"
+PLACE = ["topic", "partition"]
 TOPIC_TABLES = ["product_log_records", "name_records", "behaviour_records"]
 
 
@@ -240,3 +242,42 @@ SELECT topic, CAST(rank AS INTEGER) AS rank, decode(key) AS key, records, record
   SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key) AS rank FROM k WHERE key IS NOT NULL)
 WHERE rank <= 10
 """
+
+
+def replayed_records(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``records`` (topic, partition, offset, timestamp) that each stopped stream will take again when it restarts.
+
+    A checkpoint's last planned batch is pending if it has no commit. It runs again from where the
+    last committed batch ended, or from the first record of a partition that no commit names.
+    """
+    planned, commits = C.batches(files), C.commits(files).select("checkpoint", "batch_id")
+    last = planned.groupBy("checkpoint").agg(F.max("batch_id").alias("batch_id")).join(commits, ["checkpoint", "batch_id"], "left_anti")
+    done = planned.join(commits, ["checkpoint", "batch_id"], "left_semi").groupBy("checkpoint").agg(F.max("batch_id").alias("batch_id"))
+    entries = C.offset_entries(planned).where(F.col("topic").isNotNull())
+    ends = entries.join(last, ["checkpoint", "batch_id"]).groupBy("checkpoint", "batch_id", *PLACE).agg(F.max("next_offset").alias("end"))
+    starts = entries.join(done, ["checkpoint", "batch_id"]).groupBy("checkpoint", *PLACE).agg(F.max("next_offset").alias("start"))
+    records = distinct_records(records, ["timestamp"])
+    firsts = records.groupBy(*PLACE).agg(F.min("offset").alias("lowest"))
+    pending = ends.join(starts, ["checkpoint", *PLACE], "left").join(firsts, PLACE)
+    pending = pending.withColumn("start", F.greatest(F.coalesce("start", "lowest"), "lowest"))
+    return within(pending, records, PLACE, "start", "end", "offset").select("checkpoint", "batch_id", *RECORD_ID, "timestamp")
+
+
+def checkpoint_replay_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records whose uncommitted output to remove before the stopped streams restart."""
+    return replayed_records(_files(spark, folder), _topics(spark, folder))
+
+
+
+CHECKPOINT_REPLAY_RECORDS_SQL = _DUCK_CHECKPOINTS + """
+, u AS (SELECT topic, "partition", "offset", "timestamp" FROM product_log_records UNION
+        SELECT topic, "partition", "offset", "timestamp" FROM name_records UNION
+        SELECT topic, "partition", "offset", "timestamp" FROM behaviour_records)
+, last AS (SELECT checkpoint, max(batch_id) AS batch_id FROM b GROUP BY 1)
+, pending AS (SELECT * FROM last ANTI JOIN done USING (checkpoint, batch_id))
+, before AS (SELECT e.* FROM entries e JOIN (SELECT checkpoint, max(batch_id) AS batch_id FROM done GROUP BY 1) USING (checkpoint, batch_id))
+SELECT e.checkpoint, e.batch_id, u.topic, u."partition", u."offset", u."timestamp"
+FROM entries e JOIN pending USING (checkpoint, batch_id) JOIN u ON u.topic = e.topic AND u."partition" = e."partition" AND u."offset" < e.next_offset
+LEFT JOIN before s ON s.checkpoint = e.checkpoint AND s.topic = e.topic AND s."partition" = e."partition"
+WHERE u."offset" >= coalesce(s.next_offset, u."offset")
+"""

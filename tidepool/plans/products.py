@@ -18,6 +18,7 @@ from tidepool.functions.time import day_key, hour_key, seconds_to_timestamp
 from tidepool.operators.ordering import quantile_bounds
 from tidepool.operators.watermark import with_watermark_before
 from tidepool.session import checkpoint_root, new_work_dir
+from tidepool.sinks.targets import ParquetTarget, own_table
 from tidepool.sinks.versions import VersionedTable
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import ARRIVAL_ORDER, read_records, stream_records
@@ -62,18 +63,17 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select("id", "name", "description", "dt", "hour")
 
 
-def land(spark: SparkSession, folder: str, zone: str = "UTC", with_quarantine: bool = False):
+def land(spark: SparkSession, folder: str, zone: str = "UTC", with_quarantine: bool = False, mark: bool = True):
     """Streams the product topic dump in ``folder`` into a new hourly table under
     the checkpoint root, until the input is consumed; returns the table path (and
     the quarantine table path when asked for)."""
-    from tidepool.sinks.targets import ParquetTarget
     work = new_work_dir(spark, "products_hourly")
     table, checkpoint = f"{work}/table", f"{work}/checkpoint"
     quarantine = ParquetTarget(f"{work}/quarantine")
     stream = stream_records(spark, folder, TABLE)
     query = landing.start_hourly_landing(
         spark, stream, lambda df: decode(df, zone), table, checkpoint,
-        trigger={"availableNow": True}, quarantine=quarantine)
+        trigger={"availableNow": True}, quarantine=quarantine, mark=mark)
     query.awaitTermination()
     landing.raise_if_failed(query)
     return (table, quarantine) if with_quarantine else table
@@ -99,10 +99,10 @@ def hourly_product_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that lenient decoding drops, with the reason and the raw text."""
+    """Records that lenient decoding drops, with the reason and the raw text, in a table of their own."""
     d = decode(read_records(spark, folder, TABLE, columns=["value", "timestamp"]))
     reason = F.when(F.col("raw").isNull(), F.lit("null_value")).otherwise(F.lit("not_an_object"))
-    return d.where(~F.col("is_object")).select("topic", "partition", "offset", reason.alias("reason"), "raw")
+    return own_table(d.where(~F.col("is_object")).select("topic", "partition", "offset", reason.alias("reason"), "raw"), "product_rejects")
 
 
 def product_hour_quality(spark: SparkSession, folder: str) -> DataFrame:

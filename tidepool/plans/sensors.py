@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.strings import split_tokens, string_hash, utf16_length
 from tidepool.operators.changelog import mean_changes, top2_changes
 from tidepool.operators.means import running_mean_exact
-from tidepool.operators.ordering import running_top2
+from tidepool.operators.ordering import quantile_bucket, running_sums, running_top2
 from tidepool.operators.topk import rankable, top_k
 from tidepool.sinks.targets import own_table
 from tidepool.sources import sensor_text
@@ -300,3 +300,34 @@ SELECT s.sensor_id, s.node, s.window_start, sum(s.temp) AS temp_sum, count(s.tem
           AND x.window_start IS NOT DISTINCT FROM s.window_start) AS top_second
 FROM staged s GROUP BY s.sensor_id, s.node, s.window_start
 """
+
+
+def heat_episodes(readings_df: DataFrame, limit: float = 30.0, least: int = 3) -> DataFrame:
+    """Longest runs of at least ``least`` readings above ``limit`` in a sensor's order of time, then temperature (NaN last, never hot).
+
+    Equal readings count once. The hot readings of a run have the same number of others before
+    them. That number is counted over balanced buckets, so one busy sensor is spread over many tasks.
+    """
+    once = readings_df.select("id", "ts", "temp").distinct()
+    hot = (F.col("temp") > limit) & ~F.isnan("temp")
+    placed = once.withColumn("_bucket", quantile_bucket(once, "ts"))
+    counted = running_sums(placed, ["id"], ["ts", "temp"], "_bucket", {"others": F.when(hot, 0).otherwise(1).cast("bigint")})
+    runs = counted.where(hot).groupBy("id", "others").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("readings"), F.max("temp").alias("peak"))
+    return runs.where(F.col("readings") >= least).drop("others")
+
+
+def sensor_heat_episodes(spark: SparkSession, folder: str, on_bad_line: str = "skip") -> DataFrame:
+    """Every episode in which a sensor reads above 30 degrees three times or more in a row."""
+    return heat_episodes(readings(spark, folder, on_bad_line))
+
+
+SENSOR_HEAT_EPISODES_SQL = _DUCK_READINGS + """
+, once AS (SELECT DISTINCT id, ts, temp FROM readings)
+, counted AS (
+  SELECT *, temp > 30 AND NOT isnan(temp) AS hot,
+         count(*) FILTER (WHERE NOT (temp > 30 AND NOT isnan(temp))) OVER (PARTITION BY id ORDER BY ts, temp) AS others
+  FROM once)
+SELECT id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(temp) AS peak
+FROM counted WHERE hot GROUP BY id, others HAVING count(*) >= 3
+"""

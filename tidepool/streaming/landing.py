@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.sinks.files import MARKER, partition_dir, touch_many
+from tidepool.sources.topics import RECORD_ID
 from tidepool.streaming.ledger import RecordLedger
 
 PARTITION_COLS = ["dt", "hour"]
 BATCH_COL = "batch"
-OUTPUT_COLS = ["id", "name", "description", "dt", "hour"]
+OUTPUT_COLS = ["id", "name", "description", *RECORD_ID, "dt", "hour"]
 ORDER_TIEBREAK = ["partition", "offset"]
 
 
@@ -69,30 +70,31 @@ QUARANTINE_COLS = ["topic", "partition", "offset", "reason", "raw"]
 
 def start_hourly_landing(spark: SparkSession, records: DataFrame, decode: Callable[[DataFrame], DataFrame],
                          table_path: str, checkpoint_path: str,
-                         trigger: dict | None = None, quarantine=None) -> StreamingQuery:
+                         trigger: dict | None = None, quarantine=None, mark: bool = True) -> StreamingQuery:
     """Start the landing stream. ``records`` is a streaming DataFrame with the
     topic columns; ``decode`` adds ``raw``, ``is_object`` and the output columns.
 
     With ``quarantine`` (a table target such as ``ParquetTarget``), records that
     lenient decoding drops go there in the same micro-batch, with the reason
     (``null_value`` or ``not_an_object``) and the raw text, so every distinct
-    record ends up in exactly one of the two tables."""
+    record ends up in exactly one of the two tables. Without ``mark``, no partition gets
+    its marker here; the caller sets it once the hour is complete."""
     ledger = RecordLedger(checkpoint_path)
     reason = F.when(F.col("raw").isNull(), F.lit("null_value")).otherwise(F.lit("not_an_object"))
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
-        records = ledger.fresh(records, batch_id).persist()
-        batch = decode(records).select(*OUTPUT_COLS, *ORDER_TIEBREAK, "topic", "raw", "is_object",
-                                       F.when(~F.col("is_object"), reason).alias("reason"))
+        fresh = ledger.fresh(records, batch_id)
+        batch = decode(fresh).select(*OUTPUT_COLS, "raw", "is_object", F.when(~F.col("is_object"), reason).alias("reason")).persist()
         try:
             kept = batch.where(F.col("is_object"))
             write_hourly(kept, table_path, batch_id)
-            mark_partitions(spark, kept, table_path)
+            if mark:
+                mark_partitions(spark, kept, table_path)
             if quarantine is not None:
                 quarantine.append(batch.where(~F.col("is_object")).select(*QUARANTINE_COLS), batch_id)
-            ledger.note(records, batch_id)
+            ledger.note(batch, batch_id)
         finally:
-            records.unpersist()
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -126,7 +128,8 @@ def backfill_hourly(spark: SparkSession, rows: DataFrame, table_path: str, start
     in_range = in_range.persist()
     table = f"tidepool_hourly_{uuid.uuid4().hex[:12]}"
     view = f"{table}_rows"
-    spark.sql(f"CREATE TABLE {table} (id INT, name STRING, description STRING, dt STRING, hour STRING, "
+    columns = "id, name, description, topic, `partition`, `offset`"
+    spark.sql(f"CREATE TABLE {table} (id INT, name STRING, description STRING, topic STRING, `partition` INT, `offset` BIGINT, dt STRING, hour STRING, "
               f"{BATCH_COL} STRING) USING parquet OPTIONS ('partitionOverwriteMode' 'static') "
               f"PARTITIONED BY (dt, hour, {BATCH_COL}) LOCATION '{table_path}'")
     try:
@@ -139,12 +142,12 @@ def backfill_hourly(spark: SparkSession, rows: DataFrame, table_path: str, start
             last_h = end[1] if d == end[0] else "23"
             if (first_h, last_h) == ("00", "23"):
                 spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{d}', hour, {BATCH_COL}) "
-                          f"SELECT id, name, description, hour, {BATCH_COL} FROM {view} WHERE dt = '{d}'")
+                          f"SELECT {columns}, hour, {BATCH_COL} FROM {view} WHERE dt = '{d}'")
             else:
                 for h in range(int(first_h), int(last_h) + 1):
                     hh = f"{h:02d}"
                     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{d}', hour = '{hh}', {BATCH_COL}) "
-                              f"SELECT id, name, description, {BATCH_COL} FROM {view} "
+                              f"SELECT {columns}, {BATCH_COL} FROM {view} "
                               f"WHERE dt = '{d}' AND hour = '{hh}'")
             day += dt_.timedelta(days=1)
         mark_partitions(spark, in_range, table_path)
