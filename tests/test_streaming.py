@@ -9,10 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.plans import behaviour as B
 from tidepool.plans import partials as P
 from tidepool.plans import sensors as S
 from tidepool.sources.topics import RECORD_SCHEMA
+from tidepool.sinks.targets import ParquetTarget
 from tidepool.streaming import jobs
+from tidepool.streaming.names import run_to_end
+from tidepool.streaming.sequences import SETTLED_SCHEMA, OrderPayStream, to_targets
 
 
 def _run(stream_df, out_dir, checkpoint):
@@ -25,11 +29,11 @@ def _run(stream_df, out_dir, checkpoint):
 def _split_table(spark, src, name, pieces, order_col):
     """Copy a table into several Parquet files, one micro-batch each."""
     folder = tempfile.mkdtemp(prefix=f"{name}-parts-")
-    df = spark.read.parquet(src).toPandas().sort_values(order_col).reset_index(drop=True)
-    step = max(1, len(df) // pieces + 1)
-    for i in range(0, len(df), step):
+    rows = pq.read_table(src).sort_by([(c, "ascending") for c in order_col])
+    step = max(1, len(rows) // pieces + 1)
+    for i in range(0, len(rows), step):
         path = os.path.join(folder, f"part-{i:08d}.parquet")
-        pq.write_table(pa.Table.from_pandas(df.iloc[i:i + step], preserve_index=False), path)
+        pq.write_table(rows.slice(i, step), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return folder
 
@@ -88,7 +92,7 @@ def _records_folder(events, batches):
             user, t, kind = events[i]
             payload = json.dumps({"userid": user, "time": BASE + t, "behave": kind}).encode()
             rows.append({"key": None, "value": payload, "topic": "user_behaviour", "partition": 0,
-                         "offset": offset, "timestamp": pa.scalar(BASE + t, pa.timestamp("ms")).as_py(),
+                         "offset": offset, "timestamp": pa.scalar(BASE + 1000 * offset, pa.timestamp("ms")).as_py(),
                          "timestampType": 0})
             offset += 1
         table = pa.Table.from_pylist(rows, schema=pa.schema([
@@ -100,52 +104,48 @@ def _records_folder(events, batches):
     return folder
 
 
-def _settled(spark, events, batches, keyed, within):
-    folder = _records_folder(events, batches)
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    _run(jobs.order_pay_stream(records, keyed, within), out, ckpt)
-    return spark.read.parquet(out)
-
+def _settled(spark, folder, keyed, within):
+    """Orders settled over a folder with one file per micro-batch; the stream stops after the first and resumes."""
+    work = tempfile.mkdtemp()
+    target = ParquetTarget(f"{work}/settled")
+    for path in (f"{folder}/{min(os.listdir(folder))[:-1]}*", folder):
+        records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+        stream = OrderPayStream(target.append, f"{work}/checkpoint", keyed, within)
+        run_to_end(stream.start(records, trigger={"availableNow": True}))
+    stream.close_input(spark)
+    return target.read(spark, SETTLED_SCHEMA)
 
-def _with_sentinel(events):
-    # a far-future event pushes the watermark past every real event
-    return events + [("0", 10**9, "view")]
 
+def _paid(settled):
+    return settled.where(F.col("status") == "matched")
 
 
-@pytest.mark.parametrize("within,expected", [
-    (None, {("1", "matched", 3000), ("3", "matched", 10000), ("5", "matched", 15000)}),
-    (3000, {("1", "timeout", 3000), ("3", "timeout", 10000), ("5", "matched", 15000)}),
-    (4000, {("1", "matched", 3000), ("3", "matched", 10000), ("5", "matched", 15000)}),
-])
-def test_unkeyed_pattern_stream(spark, within, expected):
-    events = _with_sentinel(SAMPLE)
-    got = _settled(spark, events, [[0, 1], [2, 3, 4], [5], [6]], keyed=False, within=within)
-    rows = {(r.start_userid, r.status, r.end_time - BASE) for r in got.collect()}
-    assert rows == expected
-
+def _text(settled, user):
+    return B.render_event(F.col(user), F.col("next_time"), F.col("next_behave")).alias("text")
 
-def test_keyed_pattern_stream_has_no_cross_user_match(spark):
-    events = _with_sentinel(SAMPLE)
-    got = _settled(spark, events, [[0, 1, 2], [3, 4, 5], [6]], keyed=True, within=None)
-    assert got.where(F.col("status") == "matched").count() == 0
 
+@pytest.mark.parametrize("pieces,keyed,within,job", [
+    (5, False, None, B.order_then_pay_alerts), (5, True, None, B.order_pay_per_user), (5, True, B.DEFAULT_WITHIN_MS, B.order_pay_timeouts),
+    (5, False, B.DEFAULT_WITHIN_MS, B.order_then_pay_within), (1, False, B.DEFAULT_WITHIN_MS, B.order_then_pay_within)])
+def test_order_pay_stream_equals_the_batch_job(spark, sf0001, pieces, keyed, within, job):
+    folder = _split_table(spark, f"{sf0001}/{B.TABLE}.parquet", B.TABLE, pieces, ["timestamp", "partition", "offset"])
+    got, want = _settled(spark, folder, keyed, within), job(spark, sf0001)
+    if job is B.order_then_pay_alerts:
+        got = _paid(got).select("userid", "time", "next_userid", "next_time", _text(got, "next_userid"))
+    elif job is B.order_pay_per_user:
+        got = _paid(got).select("userid", "time", "next_time", _text(got, "userid"))
+    else:
+        got = got.select("userid", "time", "status", "end_time", *[F.when(F.col("status") != "timeout", F.col("next_userid"))] * (not keyed))
+        want = want.drop("text")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str) and want.count() > 0
 
-def test_disorder_within_bound_is_ordered_by_event_time(spark):
-    events = [("1", 0, "order"), ("1", 4000, "pay"), ("1", 2000, "view"), ("1", 10**9, "view")]
-    # the view at 2000 arrives after the pay at 4000 but within the 5 s disorder bound
-    got = _settled(spark, events, [[0], [1, 2], [3]], keyed=True, within=None)
-    rows = {(r.start_time - BASE, r.status) for r in got.collect()}
-    assert rows == {(0, "discarded")}
 
-
-def test_event_behind_watermark_is_dropped(spark):
-    # after the first batch the watermark is 20000 - 5001; a pay at 12000 arrives behind it
-    events = [("1", 10000, "order"), ("1", 20000, "view"), ("1", 12000, "pay"), ("1", 10**9, "view")]
-    got = _settled(spark, events, [[0, 1], [2], [3]], keyed=True, within=None)
-    rows = {(r.start_time - BASE, r.status, r.next_behave) for r in got.collect()}
-    assert rows == {(10000, "discarded", "view")}
+def test_an_event_is_late_by_the_watermark_within_its_batch(spark):
+    # made-up events of one user: the pay comes after a view 5001 ms later, once in the same micro-batch and once in the next
+    events = [("1", 10000, "order"), ("1", 20000, "view"), ("1", 14999, "pay"), ("1", 15000, "cart")]
+    for batches in ([[0, 1, 2, 3]], [[0, 1], [2, 3]], [[0], [1], [2], [3]]):
+        rows = _settled(spark, _records_folder(events, batches), True, None).collect()
+        assert [(r.time - BASE, r.status, r.next_behave) for r in rows] == [(10000, "discarded", "cart")]
 
 
 def test_hash_stream_over_text_files_equals_batch(spark):
@@ -169,15 +169,11 @@ def test_hash_stream_over_text_files_equals_batch(spark):
 
 
 def test_timeouts_go_to_their_own_sink(spark):
-    from tidepool.sinks.targets import ParquetTarget
-    folder = _records_folder(_with_sentinel(SAMPLE), [[0, 1, 2], [3, 4, 5], [6]])
-    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    matches, timeouts = ParquetTarget(tempfile.mkdtemp()), ParquetTarget(tempfile.mkdtemp())
-    q = jobs.start_alerts_with_side_output(jobs.order_pay_stream(records, keyed=False, within=3000), matches,
-                                           timeouts, tempfile.mkdtemp(), trigger={"availableNow": True})
-    q.awaitTermination()
-    assert q.exception() is None
-    got_m = {r.start_userid for r in matches.read(spark, "start_userid STRING, status STRING").collect()}
-    got_t = {(r.start_userid, r.end_time - BASE)
-             for r in timeouts.read(spark, "start_userid STRING, end_time BIGINT").collect()}
-    assert got_m == {"5"} and got_t == {("1", 3000), ("3", 10000)}
+    work = tempfile.mkdtemp()
+    records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(_records_folder(SAMPLE, [[0, 1, 2], [3, 4, 5]]))
+    matches, timeouts = ParquetTarget(f"{work}/matches"), ParquetTarget(f"{work}/timeouts")
+    stream = OrderPayStream(to_targets(matches, timeouts), f"{work}/checkpoint", keyed=False, within=3000)
+    run_to_end(stream.start(records, trigger={"availableNow": True}))
+    stream.close_input(spark)
+    assert [r.userid for r in matches.read(spark, SETTLED_SCHEMA).collect()] == ["5"]
+    assert {(r.userid, r.end_time - BASE) for r in timeouts.read(spark, SETTLED_SCHEMA).collect()} == {("1", 3000), ("3", 10000)}

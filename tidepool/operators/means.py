@@ -3,7 +3,7 @@
 Sums of doubles depend on the order of addition. Where a result must not
 depend on row order or on how partials were grouped, the sum is taken exactly
 in decimal (each double by its shortest decimal form) and rounded to double
-once at the end. Values without a decimal form (NaN, infinities, or above 10^20 in
+once at the end. What a value holds beyond 12 decimal places is summed apart, so small ones count in full. Values without a decimal form (NaN, infinities, or above 10^20 in
 size) make a group fall back to the double sum, whose result is then NaN or
 infinite regardless of order.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,12)"
+REST = "decimal(38,32)"
 
 
 def _finite(v: Column) -> Column:
@@ -23,10 +24,12 @@ def _finite(v: Column) -> Column:
 
 def order_free_sum(v: Column) -> Column:
     """Aggregate: sum of non-null doubles, the same for every order and grouping."""
-    exact = F.sum(F.when(_finite(v), v.try_cast(EXACT)))
+    main = v.try_cast(EXACT)
+    exact = F.sum(F.when(_finite(v), main))
+    rest = F.sum(F.when(_finite(v), (v - main.cast("double")).try_cast(REST)))
     nonfinite = F.count(F.when(v.isNotNull() & ~_finite(v), 1))
     plain = F.sum(v)
-    return F.when(nonfinite > 0, plain).otherwise(exact.cast("double"))
+    return F.when(nonfinite > 0, plain).otherwise(exact.cast("double") + rest.cast("double"))
 
 
 def safe_mean(total: Column, count: Column) -> Column:

@@ -22,8 +22,8 @@ class Snapshots:
     path: str
     schema: str
 
-    def _before(self, spark: SparkSession, ignored: tuple[int, ...]) -> tuple[int, DataFrame] | None:
-        """Folder and rows of the newest complete state that no ``ignored`` micro-batch wrote."""
+    def newest(self, spark: SparkSession, *ignored: int) -> tuple[int, int, DataFrame] | None:
+        """Micro-batch, folder and rows of the newest complete state that no ``ignored`` micro-batch wrote."""
         found = []
         for folder in (0, 1):
             path = f"{self.path}/{folder}"
@@ -32,15 +32,15 @@ class Snapshots:
                 first = rows.select(AFTER).first()
                 if first is not None and first[0] not in ignored:
                     found.append((first[0], folder, rows.drop(AFTER)))
-        return max(found, key=lambda f: f[0])[1:] if found else None
+        return max(found, key=lambda f: f[0]) if found else None
 
     def read(self, spark: SparkSession, *ignored: int) -> DataFrame | None:
         """The newest state but those that the ``ignored`` micro-batches wrote; None if there is none."""
-        found = self._before(spark, ignored)
-        return found and found[1]
+        found = self.newest(spark, *ignored)
+        return found and found[2]
 
     def write(self, rows: DataFrame, batch_id: int, *ignored: int) -> None:
         """Writes the state after ``batch_id``; it must have a row. The state that ``read`` returns stays untouched."""
-        found = self._before(rows.sparkSession, (batch_id, *ignored))
-        folder = 1 - found[0] if found else 0
+        found = self.newest(rows.sparkSession, batch_id, *ignored)
+        folder = 1 - found[1] if found else 0
         rows.withColumn(AFTER, F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{self.path}/{folder}")

@@ -1,11 +1,8 @@
-"""Streaming forms of the behaviour and sensor jobs.
+"""Streaming forms of the sensor jobs.
 
-They take a streaming DataFrame (topic records with Kafka's columns, or sensor
-lines) and return a streaming DataFrame to write with ``writeStream``; state
-lives in the query's checkpoint, so a restarted query continues where it left
-off. Event time is the message's ``time`` with 5 s (5001 ms) of allowed
-disorder; Spark advances the watermark between micro-batches, so lateness is
-judged against the watermark of the previous batch.
+They take a streaming DataFrame of sensor lines and return a streaming DataFrame to
+write with ``writeStream``; state lives in the query's checkpoint, so a restarted query
+continues where it left off. Order-then-pay detection is in ``sequences``.
 """
 
 from __future__ import annotations
@@ -13,47 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.plans import behaviour as B
 from tidepool.sources import sensor_text
-from tidepool.sources.topics import RECORD_ID
-from tidepool.streaming.stateful import (mean_changelog_stream, sequence_stream,
-                                         top2_changelog_stream)
-
-LATE_DELAY = f"{B.LATE_DELAY_MS} milliseconds"
-
-
-def behaviour_events(records: DataFrame) -> DataFrame:
-    """Decoded, timed behaviour events of a topic stream with an ``arrival``
-    tie-break, under one event-time watermark; redelivered records are dropped
-    with state kept only while the watermark has not passed them (a copy that
-    arrives later is late anyway)."""
-    ev = B.decode(records).where(F.col("time").isNotNull())
-    arrival = F.format_string("%020d:%010d:%020d", F.unix_micros("timestamp"), F.col("partition"), F.col("offset"))
-    ev = ev.withColumn("arrival", arrival).withColumn("event_ts", F.timestamp_millis("time"))
-    return ev.withWatermark("event_ts", LATE_DELAY).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
-def order_pay_stream(records: DataFrame, keyed: bool, within: int | None = None) -> DataFrame:
-    """Every settled order: matched, discarded, or timed out at its deadline.
-
-    Keyed by user, or unkeyed (one sequence across all users: one state key,
-    hence one task). Matches are ``status = 'matched'``; timeouts are the side
-    output ``status = 'timeout'``."""
-    ev = behaviour_events(records)
-    if keyed:
-        ev = ev.where(F.col("userid").isNotNull()).withColumn("_key", F.col("userid"))
-    else:
-        ev = ev.withColumn("_key", F.lit("all"))
-    return sequence_stream(ev.select("_key", "userid", "time", "behave", "arrival", "event_ts"), "_key",
-                           B.START_KIND, B.NEXT_KIND, within)
-
-
-def alerts_from_settled(settled: DataFrame) -> DataFrame:
-    """The unkeyed alert rows (the pay event as text) from settled orders."""
-    m = settled.where(F.col("status") == B.MATCHED)
-    return m.select("start_userid", "start_time", F.col("next_userid").alias("userid"),
-                    F.col("next_time").alias("time"),
-                    B.render_event(F.col("next_userid"), F.col("next_time"), F.col("next_behave")).alias("text"))
+from tidepool.streaming.stateful import mean_changelog_stream, top2_changelog_stream
 
 
 def sensor_readings(lines: DataFrame, on_bad_line: str = "fail") -> DataFrame:
@@ -86,20 +44,3 @@ def sensor_id_hashes_stream(lines: DataFrame, on_bad_line: str = "fail", factor:
     """Append-only stream of readings with the hash of their sensor id."""
     from tidepool.plans.sensors import id_hashes
     return id_hashes(sensor_readings(lines, on_bad_line), factor)
-
-
-def start_alerts_with_side_output(settled: DataFrame, matches_target, timeouts_target, checkpoint_path: str,
-                                  trigger: dict | None = None):
-    """Write settled orders to two targets in one ``foreachBatch``: matched orders
-    (the alert stream) and timed-out orders (the side output). Both targets drop
-    an earlier attempt of a replayed batch, so the split is exact per batch."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            matches_target.append(batch.where(F.col("status") == B.MATCHED), batch_id)
-            timeouts_target.append(batch.where(F.col("status") == B.TIMED_OUT), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = settled.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -1,7 +1,6 @@
 """Stateful stream operators built on ``applyInPandasWithState``.
 
-Each keeps a small, bounded state per key (a sum and a weight, two values, or
-the pending start event and a buffer of not-yet-final events) in Spark's state
+Each keeps a small, bounded state per key (a sum and a weight, or two values) in Spark's state
 store, so results carry over micro-batches and restarts from the checkpoint.
 Within a micro-batch a key's rows are taken in the given order; across
 micro-batches, later batches are taken to hold later rows.
@@ -12,7 +11,6 @@ scans; tests run both and compare.
 
 from __future__ import annotations
 
-import json
 import math
 from decimal import ROUND_HALF_UP, Decimal, getcontext
 from typing import Iterator
@@ -23,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidepool.operators.patterns import DISCARDED, MATCHED, TIMED_OUT
 from tidepool.session import ship_package
 
 
@@ -153,77 +150,3 @@ def top2_changelog_stream(rows: DataFrame, key_col: str, order_cols: list[str],
     ship_package(rows.sparkSession)
     return rows.groupBy(key_col).applyInPandasWithState(step, out_schema, state_schema, "append",
                                                         GroupStateTimeout.NoTimeout)
-
-
-SEQUENCE_OUT = ("userid STRING, start_userid STRING, start_time BIGINT, status STRING, end_time BIGINT, "
-                "next_userid STRING, next_time BIGINT, next_behave STRING, start_behave STRING")
-
-
-def sequence_stream(events: DataFrame, key_col: str, start_kind: str, next_kind: str,
-                    within: int | None) -> DataFrame:
-    """Start-then-next detection on a stream, per key (use a constant key column
-    for one unkeyed sequence).
-
-    ``events`` needs ``userid``, ``time`` (epoch ms), ``behave`` and a tie-break
-    column ``arrival`` (orderable), and an event-time watermark (the largest time
-    seen minus the allowed disorder). Events at or below the current watermark
-    are dropped as late. The rest are
-    buffered until the watermark passes them and then released in (time,
-    arrival) order, so disorder within the watermark delay does not change the
-    result. Each released start is settled by the next released event of its
-    key: matched, discarded, or timed out at ``start + within`` when nothing
-    came before the deadline. Deadlines fire on event-time timeouts, also for
-    keys that receive no more events. Output rows: one per settled start.
-    """
-    state_schema = "buffer STRING, pending STRING"
-
-    def settle(start, nxt):
-        if nxt is None:
-            return (start["userid"], start["time"], TIMED_OUT, start["time"] + within, None, None, None)
-        inside = within is None or nxt["time"] - start["time"] < within
-        if not inside:
-            return (start["userid"], start["time"], TIMED_OUT, start["time"] + within, None, None, None)
-        status = MATCHED if nxt["behave"] == next_kind else DISCARDED
-        return (start["userid"], start["time"], status, nxt["time"], nxt["userid"], nxt["time"], nxt["behave"])
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        buffer, pending = ([], None)
-        if state.exists:
-            b, p = state.get
-            buffer, pending = json.loads(b), (json.loads(p) if p else None)
-        wm = state.getCurrentWatermarkMs()
-        for pdf in pdfs:
-            for rec in pdf[["userid", "time", "behave", "arrival"]].itertuples(index=False):
-                if wm > 0 and rec.time <= wm:
-                    continue
-                buffer.append({"userid": rec.userid, "time": int(rec.time), "behave": rec.behave,
-                               "arrival": rec.arrival})
-        buffer.sort(key=lambda e: (e["time"], e["arrival"]))
-        ready = [e for e in buffer if e["time"] <= wm]
-        buffer = [e for e in buffer if e["time"] > wm]
-        out = []
-        for e in ready:
-            if pending is not None:
-                out.append((key[0], *settle(pending, e), pending["behave"]))
-                pending = None
-            if e["behave"] == start_kind:
-                pending = e
-        if pending is not None and within is not None and wm >= pending["time"] + within:
-            out.append((key[0], *settle(pending, None), pending["behave"]))
-            pending = None
-        if not buffer and pending is None:
-            state.remove()
-        else:
-            state.update((json.dumps(buffer), json.dumps(pending) if pending else None))
-            deadlines = [buffer[0]["time"]] if buffer else []
-            if pending is not None and within is not None:
-                deadlines.append(pending["time"] + within)
-            if deadlines:
-                state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
-        if out:
-            yield pd.DataFrame(out, columns=["userid", "start_userid", "start_time", "status", "end_time",
-                                             "next_userid", "next_time", "next_behave", "start_behave"])
-
-    ship_package(events.sparkSession)
-    return events.groupBy(key_col).applyInPandasWithState(step, SEQUENCE_OUT, state_schema, "append",
-                                                          GroupStateTimeout.EventTimeTimeout)
