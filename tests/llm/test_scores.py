@@ -1,8 +1,10 @@
 """Scoring, tokenising and packing operators. All rows are made up for the tests."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +92,7 @@ def test_ratio_separates_junk_from_trusted_text(spark):
 
 def test_all_good_documents_outside_the_held_out_fold_are_trusted(spark):
     labels = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
-    assert 36_000 < sum(ids.count() for ids in rules.trusted_ids(labels)) < 39_000
+    assert 36_000 < rules.trusted_ids(labels).count() < 39_000
 
 
 def test_rules_catch_held_out_junk_and_keep_good_documents(spark):
@@ -143,3 +145,23 @@ def test_licences_are_found_and_prose_is_not(spark):
              "He got the license of the house under the terms of the work", "Licensed under CC BY-NC 4.0.", *ODD]
     rows = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in rows} == {(0, 1, "mit"), (1, 0, "gpl"), (3, 0, "cc-by-nc")}
+
+
+def test_likelihood_ratios_equal_plain_counts(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(30))) for _ in range(40)] + [None, ""]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    single = {r.w: r.h for r in spark.createDataFrame([(w,) for w in "abcdefgh"], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    both = [(a, b, single[a], single.get(b)) for a in single for b in [*single, None]]
+    pairs = {(r.a, r.b): r.h for r in spark.createDataFrame(both, "a string, b string, x long, y long").selectExpr("a", "b", "xxhash64(x, y) h").collect()}
+
+    def counts(some):
+        found = Counter()
+        for words in ((t or "").split() for t in some):
+            found.update(single[w] % 64 for w in words)
+            found.update(pairs[pair] % 64 for pair in zip(words, [*words[1:], None]))
+        return found
+
+    raw, good = counts(texts), counts(texts[:15])
+    want = [round(math.log((good[i] + 5) / (raw[i] * good.total() / raw.total() + 5)), 3) for i in range(64)]
+    assert rules.log_ratios(frame, frame.where("doc_id < 15"), buckets=64) == want

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.samples import fold
+from tidepool.session import new_work_dir
 from tidepool.sources.tables import read_table
 
 _JUDGED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio", "kept")
@@ -50,24 +51,21 @@ def add_surface_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(repeated, F.lit(0))).drop("_lines", "_windows", "_placed", "_starts")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 5.0,
-               text: str = "text", doc_id: str = "doc_id") -> list[float]:
+def bucket_counts(docs: DataFrame, buckets: int, text: str = "text") -> dict[int, int]:
+    """How many words and word pairs of all texts fall into each bucket."""
+    hashes = _with_words(docs.select(text), text).select(F.explode(F.concat("_hashes", "_pairs")).alias("hash"))
+    return dict(hashes.groupBy(F.pmod("hash", F.lit(buckets)).cast("int")).count().collect())  # a row for each bucket at most
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 5.0, text: str = "text") -> list[float]:
     """Log of trusted over raw probability for every bucket, from the n-grams of all documents.
 
-    ``trusted`` has the ids of the trusted documents, any number of them. ``prior`` n-grams are added to the count of a bucket and to what the raw corpus lets
-    expect, so the ratio of a bucket with little evidence stays near 1.
+    ``trusted`` holds the trusted documents among ``docs``, any number of them. ``prior`` n-grams are added to the
+    count of a bucket and to what the raw corpus lets expect, so the ratio of a bucket with little evidence stays near 1.
     """
-    marked = docs.select(F.col(doc_id).alias("doc_id"), text).join(
-        trusted.toDF("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
-    hashes = _with_words(marked, text).select(F.explode(F.concat("_hashes", "_pairs")).alias("hash"), "trusted")
-    counts = (hashes.groupBy(F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
-    found = counts.collect()  # a row for each bucket at most
-    raw, good = sum(r.raw for r in found), sum(r.trusted for r in found)
-    ratios = [0.0] * buckets
-    for r in found:
-        ratios[r.bucket] = round(math.log((r.trusted + prior) / (r.raw * good / raw + prior)), 3) if good else 0.0
-    return ratios
+    raw, good = bucket_counts(docs, buckets, text), bucket_counts(trusted, buckets, text)
+    all_raw, all_good = sum(raw.values()), sum(good.values())
+    return [round(math.log((good.get(i, 0) + prior) / (raw.get(i, 0) * all_good / all_raw + prior)), 3) if good else 0.0 for i in range(buckets)]
 
 
 def judge(docs: DataFrame, ratios: list[float], least: float = -0.3, text: str = "text") -> DataFrame:
@@ -93,24 +91,31 @@ def judge(docs: DataFrame, ratios: list[float], least: float = -0.3, text: str =
     return docs.withColumns({c: F.col("_judged")[c] for c in judged}).drop("_judged")
 
 
-def trusted_ids(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ids of all documents labelled good, without the fold held out for tests: nine tenths to count, the others to set the threshold."""
-    good = labels.where(F.col("quality") == 1).where(fold("doc_id", 4) != 2).select("doc_id")
-    counted = F.pmod(F.xxhash64("doc_id"), F.lit(10)) > 0
-    return good.where(counted), good.where(~counted)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good, without the fold held out for tests: nine tenths to be counted, the others to set the threshold."""
+    good = labels.where(F.col("quality") == 1).where(fold("doc_id", 4) != 2).select("doc_id").distinct()
+    return good.withColumn("counted", F.pmod(F.xxhash64("doc_id"), F.lit(10)) > 0)
 
 
 def least_ratio(unseen: DataFrame, ratios: list[float], below: float = 0.05) -> float | None:
-    """A threshold just below the lowest percentile of trusted documents that the counts did not use; None without any."""
-    lowest = judge(unseen, ratios).where("NOT base_failed").select(F.percentile("ratio", F.lit(0.01))).first()[0]
+    """A threshold just below the lowest percentile of trusted documents that the counts did not use; None without any.
+
+    Ratios are taken in steps of a thousandth, so their number is bounded.
+    """
+    lowest = judge(unseen, ratios).where("NOT base_failed").select(F.percentile(F.round("ratio", 3), F.lit(0.01))).first()[0]
     return None if lowest is None else min(lowest, 0.0) - below
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judges ``docs`` by the rules, with documents that ``labels`` calls good as the trusted corpus."""
-    counted, unseen = trusted_ids(labels)
-    ratios = log_ratios(docs, counted)
-    least = least_ratio(docs.select("doc_id", "text").join(unseen, "doc_id", "left_semi"), ratios)
+    """Judges ``docs`` by the rules, with documents that ``labels`` calls good as the trusted corpus.
+
+    The trusted texts are looked up once, by the same kind of join at every size, and stored.
+    """
+    path = new_work_dir(docs.sparkSession, "trusted") + "/texts"
+    docs.select("doc_id", "text").join(trusted_ids(labels).hint("merge"), "doc_id").select("doc_id", "text", "counted").write.parquet(path)
+    trusted = docs.sparkSession.read.parquet(path)
+    ratios = log_ratios(docs, trusted.where("counted"))
+    least = least_ratio(trusted.where("NOT counted").drop("counted"), ratios)
     return judge(docs, ratios) if least is None else judge(docs, ratios, least)
 
 
