@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.samples import fold, labelled_texts
-from tidepool.llm.text import as_bytes, chunks, words
+from tidepool.llm.text import as_bytes, chunks, return_memory, words
 from tidepool.session import ship_package
 from tidepool.sources.tables import read_table
 
@@ -140,6 +140,7 @@ def add_quality(docs: DataFrame, model: LineField | None, text: str = "text") ->
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return_memory()
         for batch in batches:
             parts = [shared.value.quality(part) for part in chunks(batch)]
             yield pa.array(np.concatenate([np.zeros(0), *parts]))
