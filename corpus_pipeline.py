@@ -17,20 +17,29 @@ from tidepool.sources.tables import read_table
 
 
 def _carried(docs: DataFrame) -> DataFrame:
-    """Id and text with the whole row beside them, so that no added column meets one of the row's."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Id and text with all other columns in one, so that no added column meets one of theirs."""
+    return docs.select("doc_id", "text", F.struct(F.lit(None).alias("none"), *_others(docs)).alias("others"))
+
+
+def _others(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("doc_id", "text")]
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` made from ``_carried(docs)`` with the columns of ``docs``."""
+    return rows.select("doc_id", "text", *[F.col("others")[c].alias(c) for c in _others(docs)]).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are mostly good: a quality of at least 0.7."""
     scored = score_documents(_carried(docs), read_table(spark, folder, "labels"))
-    return scored.where("score >= 0.7").select("row.*")
+    return _restored(scored.where("score >= 0.7"), docs)
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = judge_documents(_carried(docs), read_table(spark, folder, "labels"))
-    return judged.where("kept").select("row.*")
+    return _restored(judged.where("kept"), docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
