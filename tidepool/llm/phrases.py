@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang in batch[0].unique():
-            texts = batch[1].filter(pa.compute.equal(batch[0], lang))
+            texts = batch[1].filter(pc.equal(batch[0], lang))
             for part in chunks(texts, BLOCK_BYTES):
                 data = _CODES[as_bytes(part)[0]]
                 for start, stop in _cuts(data):
