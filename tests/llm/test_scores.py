@@ -37,6 +37,17 @@ def test_byte_pairs_match_tiktoken_and_decode(spark, docs):
         assert r.decoded == (r.text or "").encode()
 
 
+def test_long_texts_are_encoded_in_slices(monkeypatch):
+    pairs = tokens.BytePairs.read_merges(tokens.tokenizer_file("word_bpe_49k.json"))
+    ranks = tokens.BytePairs.read_ranks(tokens.tokenizer_file("byte_bpe_50k.tiktoken"))
+    words = ["It's", "ΟΔΟΣ", "é", "́x", "7 8", " ", "\n", " ", "\x1c", "don't!", "tail  ", "日本"]
+    text = pa.array([" ".join(random.Random(8).choices(words, k=3000))])
+    whole = [next(tokens.word_encoder(pairs)(text)), next(tokens.byte_encoder(ranks)(text))]
+    monkeypatch.setattr(tokens.slices, "__defaults__", (50,))
+    assert whole == [next(tokens.word_encoder(pairs)(text)), next(tokens.byte_encoder(ranks)(text))]
+    assert len(list(tokens.slices(text[0].as_py()))) > 50
+
+
 def test_packing_keeps_every_id_once_and_fills_sequences(spark, docs):
     path = tokens.tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

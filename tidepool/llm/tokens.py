@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -23,73 +24,75 @@ from tidepool.session import ship_package
 from tidepool.sources.tables import read_table
 
 #: The split pattern that belongs to the byte-level rank files.
-BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"""
 
 #: The split pattern of the word tokenizer.
-WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
+WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
-_BLANK_RUN = regex.compile(r"\s |\s\Z").search
+#: A blank between two words: both split patterns cut before it.
+_CUT = regex.compile(r"(?<=\S) (?=\S)").search
+
+#: Characters of a long text that are encoded at once.
+SLICE = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _spaced(text: str) -> list[str]:
-    """Cuts a text before blanks where the split pattern cuts as well: into words with the blank before them."""
-    if _BLANK_RUN(text):
-        return [text]
-    first, *others = text.split(" ")
-    return [first, *[" " + word for word in others]]
+def slices(text: str, size: int = SLICE) -> Iterator[str]:
+    """Parts of a text, cut at the first place after ``size`` characters where its pieces end as well."""
+    start = 0
+    while len(text) - start > size and (cut := _CUT(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Splits texts by a pattern that names kinds of characters in brackets only.
+
+    In texts of Latin-1 characters alone, the kinds are short lists, and the standard
+    module finds the same pieces in half the time.
+    """
+    latin, every = pattern, "".join(map(chr, range(256)))
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        latin = latin.replace(kind, re.escape("".join(regex.findall(kind, every))))
+    short, full = re.compile(latin).findall, regex.compile(pattern).findall
+    return lambda text: (short if len(text.encode("latin-1", "ignore")) == len(text) else full)(text)
 
 
 class PieceEncoder:
-    """Encodes texts word by word and remembers the ids of recent short words.
+    """Splits texts into pieces by a pattern and remembers the ids of recent short pieces.
 
-    ``cut`` divides a text into words, cheaply. Only new words go through ``prepare`` and
-    the split pattern, and only new pieces of them are merged.
+    Each text is prepared and split once, and only new pieces are merged. A long text goes
+    through in slices, so its pieces are never all in memory.
     """
 
-    def __init__(self, pairs: BytePairs, pattern: str, cut: Callable[[str], list[str]],
-                 prepare: Callable[[str], str] = str, remember: int = 150_000):
-        self.pairs, self.split, self.cut, self.prepare = pairs, regex.compile(pattern).findall, cut, prepare
-        self.remember, self.known, self.pieces = remember, {}, {}
-
-    def _learn(self, words: set[str]) -> None:
-        found = [self.split(self.prepare(word)) for word in words]
-        new = list(set(chain.from_iterable(found)).difference(self.pieces))
-        if len(self.pieces) + len(new) > self.remember:
-            self.pieces.clear()
-            new = list(set(chain.from_iterable(found)))
-        self.pieces.update(zip(new, self.pairs.encode(new)))
-        ids = self.pieces.__getitem__
-        self.known.update((word, ids(own[0]) if len(own) == 1 else b"".join(map(ids, own)))
-                          for word, own in zip(words, found))
+    def __init__(self, pairs: BytePairs, pattern: str, prepare: Callable[[str], str] = str, remember: int = 250_000):
+        self.pairs, self.split, self.prepare = pairs, splitter(pattern), prepare
+        self.remember, self.known = remember, {}
+
+    def _encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        pieces = [self.split(self.prepare(text)) if text else [] for text in texts]
+        found = set(chain.from_iterable(pieces))
+        new = list(found.difference(self.known))
+        if len(self.known) + len(new) > self.remember:
+            self.known.clear()
+            new = list(found)
+        self.known.update(zip(new, self.pairs.encode(new)))
+        for own in pieces:
+            yield b"".join(map(self.known.__getitem__, own))
         for piece in [p for p in new if len(p) > 64]:
-            del self.pieces[piece]
+            del self.known[piece]
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         for part in chunks(texts):
-            if len(self.known) > self.remember:
-                self.known.clear()
-            words = [self.cut(text) if text else [] for text in part.to_pylist()]
-            ids = [list(map(self.known.get, own)) for own in words]
-            gaps = [[*self._gaps(own)] for own in ids]
-            new = {own[i] for own, some in zip(words, gaps) for i in some}
-            self._learn(new)
-            for own, done, some in zip(words, ids, gaps):
-                for i in some:
-                    done[i] = self.known[own[i]]
-                yield b"".join(done)
-            for word in [w for w in new if len(w) > 64]:
-                del self.known[word]
-
-    @staticmethod
-    def _gaps(ids: list[bytes | None]) -> Iterator[int]:
-        at = -1
-        for _ in range(ids.count(None)):
-            at = ids.index(None, at + 1)
-            yield at
+            given = part.to_pylist()
+            if len(given) == 1:
+                yield b"".join(chain.from_iterable(map(self._encode, ([some] for some in slices(given[0] or "")))))
+            else:
+                yield from self._encode(given)
 
 
 class BytePairs:
@@ -144,8 +147,8 @@ class BytePairs:
         out: list[bytes] = [b""] * len(raw)
         for width in (1, 4, 8, 16, 32):
             fits = np.flatnonzero((size > (width // 2 if width > 4 else width // 4)) & (size <= width))
-            for at in range(0, len(fits), 1 << 14):
-                some = fits[at:at + (1 << 14)].tolist()
+            for at in range(0, len(fits), 1 << 13):
+                some = fits[at:at + (1 << 13)].tolist()
                 for i, ids in zip(some, self._merge_many([raw[i] for i in some], width)):
                     out[i] = ids
         for i in np.flatnonzero(size > 32).tolist():
@@ -269,7 +272,7 @@ class BytePairs:
 
 def byte_encoder(pairs: BytePairs) -> PieceEncoder:
     """Encodes every byte of a text; a piece holds the blank before it."""
-    return PieceEncoder(pairs, BYTE_SPLIT, _spaced)
+    return PieceEncoder(pairs, BYTE_SPLIT)
 
 
 def encode_bytes(docs: DataFrame, pairs: BytePairs, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -310,7 +313,7 @@ def byte_pair_digests(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def word_encoder(pairs: BytePairs) -> PieceEncoder:
     """Encodes lower-cased words, single digits and runs of signs; white space gives no ids."""
-    return PieceEncoder(pairs, WORD_SPLIT, lambda text: text.split(" "), _plain)
+    return PieceEncoder(pairs, WORD_SPLIT, _plain)
 
 
 def _plain(text: str) -> str:
