@@ -24,3 +24,9 @@ def test_propensity_scores_exactly_the_open_orders(spark, sf001):
     assert sorted((r.userid, r.start_time) for r in rows) == sorted(want)
     auc = {r.holdout_auc for r in rows}
     assert len(auc) <= 1 and all(x is None or 0.0 <= x <= 1.0 for x in auc)
+
+
+def test_user_rate_in_training_leaves_the_own_label_out(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 0.0), ("b", 1.0), ("b", 0.0)], "userid string, label double")
+    rates = {(r.userid, r.label): r.user_rate for r in M.with_user_rate(rows, rows, prior_weight=1.0, trained_on=True).collect()}
+    assert rates == {("a", 1.0): 0.25, ("a", 0.0): 0.75, ("b", 1.0): 0.25, ("b", 0.0): 0.75}

@@ -60,8 +60,8 @@ def sensor_profile_clusters(spark: SparkSession, folder: str, k: int = 3) -> Dat
 def order_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per kept order of a user: its context and, when settled, whether the next
     event was a pay (``label``); ``open`` orders have no next event yet."""
-    bounds = B.time_bounds(spark, folder)
-    kept = B.kept_events(spark, folder, bounds).where(F.col("userid").isNotNull())
+    kept = B.kept_events(spark, folder, B.time_bounds(spark, folder)).where(F.col("userid").isNotNull())
+    bounds = B.event_time_bounds(spark, folder)
     from tidepool.operators.ordering import bucket_of, neighbour_in_order
     staged = kept.withColumn("_b", bucket_of(F.col("time"), bounds))
     both = neighbour_in_order(staged, ["userid"], ["time", *B.TIE_COLS], "_b", ["time", "behave"], "previous")
@@ -79,15 +79,17 @@ def order_features(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("next_behave") == B.NEXT_KIND, F.lit(False)).cast("double").alias("label"))
 
 
-def with_user_rate(rows: DataFrame, train: DataFrame, prior_weight: float = 5.0) -> DataFrame:
+def with_user_rate(rows: DataFrame, train: DataFrame, prior_weight: float = 5.0, trained_on: bool = False) -> DataFrame:
     """Adds ``user_rate``: the user's share of paid orders in the training window,
     shrunk towards the overall share by ``prior_weight`` pseudo-orders (users
-    unseen in training get the overall share). Computed from training rows only."""
+    unseen in training get the overall share). Computed from training rows only.
+    With ``trained_on``, ``rows`` are those of ``train``, and each leaves its own label out."""
     overall = train.agg(F.avg("label").alias("_p"))
     per_user = train.groupBy("userid").agg(F.sum("label").alias("_paid"), F.count(F.lit(1)).alias("_n"))
     p = overall.first()["_p"] or 0.0
-    rate = (F.coalesce(F.col("_paid"), F.lit(0.0)) + F.lit(prior_weight * p)) / (
-        F.coalesce(F.col("_n"), F.lit(0)) + F.lit(prior_weight))
+    own, one = (F.col("label"), 1) if trained_on else (F.lit(0.0), 0)
+    rate = (F.coalesce(F.col("_paid"), F.lit(0.0)) - own + F.lit(prior_weight * p)) / (
+        F.coalesce(F.col("_n"), F.lit(0)) - one + F.lit(prior_weight))
     return rows.join(per_user, "userid", "left").withColumn("user_rate", rate).drop("_paid", "_n")
 
 
@@ -111,7 +113,7 @@ def order_pay_propensity(spark: SparkSession, folder: str, holdout_share: float
     cut = settled.approxQuantile("start_time", [1.0 - holdout_share], 0.001)
     cut_time = cut[0] if cut else 0
     train_rows = settled.where(F.col("start_time") <= cut_time)
-    train = with_user_rate(train_rows, train_rows)
+    train = with_user_rate(train_rows, train_rows, trained_on=True)
     test = with_user_rate(settled.where(F.col("start_time") > cut_time), train_rows)
     model = propensity_model(train)
     auc = None
