@@ -146,3 +146,8 @@ def test_short_lines_go_when_all_their_words_repeat(spark):
             (3, "home\nAll rights\nAll rights\n", "b", 1)]
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
     assert got == {1: docs[0][1], 2: "Home\n\nrights All reserved.", 3: "All rights\n"}
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "one line", "a", "b"), (2, "one line\nanother", "c", None)], "doc_id long, text string, _keys string, keys string")
+    assert sorted(map(tuple, without_repeated_lines(docs).collect())) == [(1, "one line", "a", "b"), (2, "another", "c", None)]
