@@ -48,16 +48,16 @@ def read_records(spark: SparkSession, folder: str, name: str, topics: list[str]
 
 def stream_records(spark: SparkSession, folder: str, name: str, topics: list[str] | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic dump stored as Parquet with Kafka's columns.
+    """Streaming read of a topic dump stored as Parquet with Kafka's columns, in one file or a folder of files.
 
     With a live broker use ``spark.readStream.format("kafka")`` instead; the
     downstream decoding is the same because the columns are the same.
     """
-    reader = (spark.readStream.schema(RECORD_SCHEMA)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    # a stream takes a single file only by a pattern, here one that matches just the table
+    df = reader.parquet(f"{table_path(folder, name)[:-1]}[t]")
     if topics is not None:
         df = df.where(F.col("topic").isin(topics))
     return df
