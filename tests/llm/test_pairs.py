@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from xxhash import xxh64_intdigest
 from corpus_pipeline import one_of_each
 from tidepool.llm.components import components
 from tidepool.llm.embeddings import similar_vectors
-from tidepool.llm.lines import without_repeated_lines
+from tidepool.llm.lines import repeated_lines, without_repeated_lines
 from tidepool.llm.simhash import near_duplicates, near_links
 
 DOCS = "doc_id long, text string, bits string, key int"  # the last two clash with working columns
@@ -151,3 +152,23 @@ def test_short_lines_go_when_all_their_words_repeat(spark):
 def test_columns_named_like_working_columns_stay(spark):
     docs = spark.createDataFrame([(1, "one line", "a", "b"), (2, "one line\nanother", "c", None)], "doc_id long, text string, _keys string, keys string")
     assert sorted(map(tuple, without_repeated_lines(docs).collect())) == [(1, "one line", "a", "b"), (2, "another", "c", None)]
+
+
+def test_lines_of_rows_with_one_id(spark):
+    line = " ".join(map(str, range(30)))
+    docs = spark.createDataFrame([(1, f"{line} a", "b", 1), (1, f"{line} a", "b", 1), (1, f"other\n{line} b", "b", 1), (2, f"{line} c\nnew", "b", 1)], DOCS)
+    assert sorted(r.text for r in without_repeated_lines(docs).collect()) == [f"{line} a", f"{line} a", "new", "other"]
+
+
+def test_repeated_lines_leave_no_shuffle_files(spark):
+    def blocks():
+        env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+        return {name for name in (b.toString() for b in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+            env.blockManager().diskBlockManager().getAllBlocks())) if name.startswith("shuffle_")}
+
+    line, before = " ".join(map(str, range(30))), blocks()
+    repeated_lines(spark.createDataFrame([(i, f"{line} {i}") for i in range(20)], "doc_id long, text string"))
+    end = time.monotonic() + 20  # Spark removes them in the background
+    while blocks() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not blocks() - before
