@@ -1,6 +1,7 @@
 """Sessions, funnels, heat episodes, replays and hour completion against brute-force statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.plans import checkpoints, ingest, sensors, visits
 from tests.compare import assert_same_rows
@@ -37,7 +38,7 @@ def test_lost_and_repeated_records_show(spark):
 def test_one_busy_user_is_summed_up_before_events_are_ordered(spark):
     # made-up events of one user: a session of a million milliseconds, a gap, and an unpaid order
     events = spark.range(1000).selectExpr("'u' userid", "id * 1000 time", "IF(id = 5, 'order', IF(id = 9, 'pay', NULL)) behave")
-    events = events.union(spark.createDataFrame([("u", 2_799_000, "view"), ("u", 4_599_001, "order"), (None, 1, "x"), ("u", None, "x")], events.schema))
+    events = events.union(spark.createDataFrame([("u", 2_799_000, "view"), ("u", 4_599_001, "order"), (None, 1, "x"), ("u", None, "x")], "userid string, time long, behave string"))
     assert sorted(map(tuple, visits.sessions(events).collect())) == [
         ("u", 0, 2_799_000, 1001, 1, 1, False), ("u", 4_599_001, 4_599_001, 1, 1, 0, True)]
 
@@ -46,3 +47,13 @@ def test_one_busy_user_is_summed_up_before_events_are_ordered(spark):
 def test_steps_need_strictly_later_times(spark, times, steps):
     events = [("u", t, kind) for t, kind in zip(times, visits.FUNNEL)] + [("u", 40, "other")]
     assert visits.funnel(spark.createDataFrame(events, "userid string, time long, behave string")).first().steps == steps
+
+
+def test_log_is_cut_into_more_files_as_it_grows(spark, tmp_path):
+    log = spark.range(0, 4000, 1, 8).selectExpr("int(id % 5) partition", "id offset")
+    assert ingest.write_steps(log, 4, f"{tmp_path}/log") == 2
+    for step in range(4):
+        written = spark.read.parquet(f"{tmp_path}/log/step={step}")
+        sizes = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) == 2 and max(sizes) < 1.5 * min(sizes)
+        assert written.exceptAll(log.where(f"partition % 4 = {step}")).isEmpty() and written.count() == log.where(f"partition % 4 = {step}").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,17 @@ def reconcile(topic: DataFrame, landed: DataFrame, quarantined: DataFrame) -> Da
         F.sum(F.greatest(found - 1, F.lit(0))).alias("repeated"))
 
 
+def write_steps(log: DataFrame, steps: int, path: str) -> int:
+    """Writes ``log`` to ``path``, a group of topic partitions after the other; returns the number of files of each group.
+
+    That number grows with the log, so the files and the tasks that write them do not.
+    """
+    files = math.ceil(log.rdd.getNumPartitions() / steps)
+    for step in range(steps):
+        log.where(F.pmod("partition", F.lit(steps)) == step).repartition(files).write.parquet(f"{path}/step={step}")
+    return files
+
+
 def product_ingest_reconciliation(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
     """Catches up on the product log and accounts for every record, by topic partition.
 
@@ -42,11 +55,11 @@ def product_ingest_reconciliation(spark: SparkSession, folder: str, steps: int =
     reach back to the beginning of the log. It stops half way and resumes from its checkpoint.
     """
     work = new_work_dir(spark, "reconciliation")
-    read_table(spark, folder, products.TABLE).withColumn("step", F.pmod("partition", F.lit(steps))).repartition("step").write.partitionBy("step").parquet(f"{work}/log")
+    files = write_steps(read_table(spark, folder, products.TABLE), steps, f"{work}/log")
     quarantine = ParquetTarget(f"{work}/quarantine")
     for reached in (steps // 2, steps):
         paths = f"{work}/log/step={{{','.join(map(str, range(reached)))}}}"
-        records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(paths)
+        records = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files).parquet(paths)
         query = landing.start_hourly_landing(spark, records, products.decode, f"{work}/table", f"{work}/checkpoint",
                                              trigger={"availableNow": True}, quarantine=quarantine)
         query.awaitTermination()
