@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.text import returning_memory
 from tidepool.llm.tokens import BytePairs, tokenizer_file, word_encoder
 from tidepool.session import new_work_dir, ship_package
 from tidepool.sources.tables import read_table
@@ -73,6 +74,7 @@ def pack(docs: DataFrame, pairs: BytePairs, end: int, capacity: int = 4096, wind
     shared = spark.sparkContext.broadcast(pairs)
     last = end.to_bytes(4, "little")
 
+    @returning_memory
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encode, open_windows = TaskContext.get().partitionId(), word_encoder(shared.value), Windows(capacity, windows)
         sequence, rows = part << 32, []

@@ -160,6 +160,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, per_label: int = 800, ma
     held_out = fold("doc_id", 4) == 2
     samples = labelled_texts(docs, labels.select("doc_id", "quality").where(~held_out), per_label, max_chars)
     model = train(samples) if {y for _, y in samples} == {0, 1} else None
+    del samples
+    return_memory()  # Spark's driver lives on
     return add_quality(docs, model)
 
 
