@@ -160,6 +160,19 @@ def test_lines_of_rows_with_one_id(spark):
     assert sorted(r.text for r in without_repeated_lines(docs).collect()) == [f"{line} a", f"{line} a", "new", "other"]
 
 
+def test_repeated_lines_are_named_by_number_so_texts_are_not_hashed_again(spark):
+    line = " ".join(map(str, range(30)))
+    rows = [(1, f"{line} a\n\nnew\nnew"), (1, f"other\n{line} b"), (2, f"one\n{line} c\nnew"), (3, "three")]
+    got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, sorted(r.lines)) for r in got) == [(1, [1]), (1, [3]), (2, [1, 2])]
+
+
+def test_repeats_within_texts_without_id_or_text(spark):
+    rows = [(None, "a b\n\n\na b\nc"), (None, "a b"), (None, None), (1, None), (1, "a b")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, "a b\n\n\nc"), *rows[1:]], key=str)
+
+
 def test_repeated_lines_leave_no_shuffle_files(spark):
     def blocks():
         env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
