@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidepool.llm import phrases
@@ -64,3 +65,39 @@ def test_phrases_with_one_fingerprint_stay_apart():
     runs.prints[2] = np.zeros(3, np.uint64)
     found, counts = runs.phrases(np.ones(3, bool), 2)
     assert dict(zip(found, counts.tolist())) == {"a b": 2, "c d": 1}
+
+
+def spelled(texts, least, longest=5):
+    """The rows that blocks of one text each spell out, by way of one part."""
+    blocks = [(i, "en", len(t), pa.compress(t, "zstd", asbytes=True)) for i, t in enumerate(texts)]
+
+    def answers(sent, answer):
+        table = answer(pa.Table.from_batches(sent)).to_pylist()
+        return [[v for row in table if row["block"] == i for k, v in row.items() if k != "block" and v] for i in range(len(texts))]
+
+    def batch(*rows):
+        return [pa.record_batch([pa.array(column) for column in zip(*rows)], [str(i) for i in range(len(rows[0]))])] if rows else []
+
+    common = answers(list(phrases._send(1)(batch(*blocks))), phrases._common(least))
+    own = answers(list(phrases._offer(1, longest)(batch(*((*b, c) for b, c in zip(blocks, common) if c)))), phrases._assign(least))
+    rows = phrases._spell(longest)(batch(*((*b[1:], o) for b, o in zip(blocks, own) if o)))
+    return [tuple(row.values()) for r in rows for row in r.to_pylist()]
+
+
+def test_a_common_phrase_is_spelled_by_one_block():
+    rows = spelled([b"one two three\nrare %d\n" % i for i in range(20)], 20)
+    assert sorted(rows) == sorted([("en", k, " ".join(["one", "two", "three"][i:i + k]), 20) for k in (1, 2, 3) for i in range(4 - k)] + [("en", 1, "rare", 20)])
+
+
+def test_phrases_with_one_fingerprint_in_several_blocks_are_counted_apart(monkeypatch):
+    whole = phrases._Runs.__init__
+
+    def alike(self, data, lang, longest):
+        whole(self, data, lang, longest)
+        self.prints[2] = np.full_like(self.prints[2], 7)
+
+    monkeypatch.setattr(phrases._Runs, "__init__", alike)
+    found = Counter()
+    for _, size, phrase, n in spelled([b"a b\nc d\na b\n", b"a b\n", b"c d\n"], 2):
+        found[size, phrase] += n
+    assert found == {(2, "a b"): 3, (2, "c d"): 2, (1, "a"): 3, (1, "b"): 3, (1, "c"): 2, (1, "d"): 2}

@@ -5,13 +5,18 @@ line break. In every block, prefix polynomials over the hashes of its words give
 fingerprint of any run of words (Rabin and Karp). Blocks send the fingerprints of their
 words and word pairs, each with its count and the number of its block, to the tasks that
 add them up. Those answer the block with its common fingerprints. Only runs of words whose
-pairs are all common can be common themselves, so a block then spells out those alone,
-and they are counted as text: two phrases with one fingerprint stay apart.
+pairs are all common can be common themselves, so a block then sends the fingerprints of
+those alone, each with a second one from other hashes. A common phrase is spelled out by one
+block only, with its count over all. Where the second fingerprints differ, two phrases have
+the same first one; then every block spells its own, and they are counted as text.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.text import BLANKS, as_bytes, chunks, mix, words
-from tidepool.session import new_work_dir
+from tidepool.session import brief_shuffles, new_work_dir
 from tidepool.sources.tables import read_table
 
 BLOCK_BYTES = 2_000_000
@@ -70,12 +75,13 @@ class _Runs:
         #: exact numbers of the words, from their texts
         ends = np.r_[0, np.cumsum(self.end - self.start)]
         texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(hashes), [None, pa.py_buffer(ends), pa.py_buffer(codes[~BLANKS[codes]])])
-        self.words = texts.dictionary_encode().indices.to_numpy()
+        encoded = texts.dictionary_encode()
+        self.words, self.distinct, self.lang = encoded.indices.to_numpy(), encoded.dictionary, lang.encode()
         size = len(hashes)
         up = np.cumprod(np.r_[np.uint64(1), np.full(size, _BASE, np.uint64)])
         down = np.cumprod(np.r_[np.uint64(1), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)])
         prefix = np.r_[np.uint64(0), np.cumsum(hashes * up[:size])]
-        seed = mix(np.frombuffer(lang.encode().ljust(8, b"\0")[:8], np.uint64)) if lang else np.uint64(0)
+        seed = np.uint64(int.from_bytes(blake2b(self.lang, digest_size=8).digest(), "little"))
         #: places where a run of k words begins, and its fingerprint
         self.places, self.prints = {}, {}
         for k in range(1, longest + 1):
@@ -83,6 +89,18 @@ class _Runs:
             self.places[k] = at
             self.prints[k] = mix((prefix[at + k] - prefix[at]) * down[at] + np.uint64(k)) ^ seed
 
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        return np.array([zlib.crc32(word) for word in self.distinct.to_pylist()], np.uint64)[self.words]
+
+    def checks(self, chosen: np.ndarray, k: int) -> np.ndarray:
+        """Second fingerprints of the ``chosen`` runs of k words, from other hashes of the words."""
+        at = self.places[k][chosen]
+        check = np.full(len(at), zlib.crc32(self.lang) + k, np.uint64)
+        for j in range(k):
+            check = mix(check + self._sums[at + j])
+        return check.astype(np.uint32)
+
     def phrases(self, chosen: np.ndarray, k: int) -> tuple[list[str], np.ndarray]:
         """The different phrases among the ``chosen`` runs of k words, and how often each occurs."""
         at, prints = self.places[k][chosen], self.prints[k][chosen]
@@ -104,18 +122,22 @@ def _counted(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, counts.astype(np.uint32)
 
 
+def _dealt(block: int, groups: int, prints: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Sorted ``prints`` of a block and their other columns, a row for each of the ``groups`` parts that gets some."""
+    part = (prints >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # rises with the fingerprint
+    edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
+    return pa.record_batch({
+        "part": pa.array(part[edges[:-1]].astype(np.int64)), "block": pa.array([block] * (len(edges) - 1), pa.int64())} | {
+        name: pa.array([column[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for name, column in {"prints": prints, **columns}.items()})
+
+
 def _send(groups: int):
     """(part, block, prints, counts) of the words and pairs of each block, dealt to ``groups`` parts by fingerprint."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, lang, length, data in _rows(batches):
             runs = _Runs(pa.decompress(data, length, "zstd", asbytes=True), lang, 2)
             prints, counts = _counted(np.concatenate([runs.prints[1], runs.prints[2]]))
-            part = (prints >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)  # rises with the fingerprint
-            edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
-            yield pa.record_batch({
-                "part": pa.array(part[edges[:-1]].astype(np.int64)), "block": pa.array([block] * (len(edges) - 1), pa.int64()),
-                "prints": pa.array([prints[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+            yield _dealt(block, groups, prints, counts=counts)
     return send
 
 
@@ -134,20 +156,70 @@ def _common(least: int):
     return answer
 
 
-def _spell(longest: int):
-    """(lang, size, phrase, n) for the runs of a block whose words and pairs are all common."""
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, length, data, answers in _rows(batches):
+def _offer(groups: int, longest: int):
+    """(part, block, prints, counts, checks) of the runs of a block whose words and pairs are all common."""
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, lang, length, data, answers in _rows(batches):
             runs = _Runs(pa.decompress(data, length, "zstd", asbytes=True), lang, longest)
             common = np.frombuffer(b"".join(answers), np.uint64)
             pairs = np.zeros(len(runs.start) + 1, np.int64)  # becomes the number of common pairs before each word
             pairs[runs.places[2] + 1] = np.isin(runs.prints[2], common)
             pairs = np.cumsum(pairs)
+            prints, checks = [], []
             for k in range(1, longest + 1):
                 at = runs.places[k]
-                phrases, counts = runs.phrases(np.isin(runs.prints[1], common) if k == 1 else pairs[at + k - 1] - pairs[at] == k - 1, k)
+                chosen = np.isin(runs.prints[1], common) if k == 1 else pairs[at + k - 1] - pairs[at] == k - 1
+                prints.append(runs.prints[k][chosen])
+                checks.append(runs.checks(chosen, k))
+            prints, checks = np.concatenate(prints), np.concatenate(checks)
+            order = np.argsort(prints)
+            prints, checks = prints[order], checks[order]
+            first = np.flatnonzero(np.r_[True, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])][:len(prints)])
+            yield _dealt(block, groups, prints[first], counts=np.diff(first, append=len(prints)).astype(np.uint32), checks=checks[first])
+    return offer
+
+
+def _assign(least: int):
+    """(block, own): the common fingerprints of one part that a block has to spell, each followed by its count over all blocks.
+
+    The count is 0 if the fingerprint stands for several phrases. Then all blocks that have it spell and count them.
+    """
+    def assign(rows: pa.Table) -> pa.Table:
+        prints = [np.frombuffer(p, np.uint64) for p in rows["prints"].to_pylist()]
+        every, edges = np.concatenate(prints), np.cumsum([0, *map(len, prints)])
+        counts, checks = (np.concatenate([np.frombuffer(c, np.uint32) for c in rows[name].to_pylist()]) for name in ("counts", "checks"))
+        order = np.argsort(every, kind="stable")
+        first = np.flatnonzero(np.r_[True, every[order][1:] != every[order][:-1]])
+        size = np.diff(first, append=len(order))
+        total = np.add.reduceat(counts[order].astype(np.uint64), first)
+        several = np.minimum.reduceat(checks[order], first) != np.maximum.reduceat(checks[order], first)
+        sole = (total >= least) & ~several
+        totals, own = np.zeros(len(every), np.uint64), np.zeros(len(every), bool)
+        one = order[first + (every[order[first]] % size.astype(np.uint64)).astype(np.int64)][sole]  # blocks share the work
+        totals[one], own[one] = total[sole], True
+        own[order[np.repeat((total >= least) & several, size)]] = True
+        found = [np.stack([every[a:b][own[a:b]], totals[a:b][own[a:b]]], axis=1).tobytes() for a, b in zip(edges, edges[1:])]
+        return pa.table({"block": rows["block"].combine_chunks().cast(pa.int64()), "own": pa.array(found, pa.binary())})
+    return assign
+
+
+def _spell(longest: int):
+    """(lang, size, phrase, n) for the fingerprints that a block has to spell."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, length, data, answers in _rows(batches):
+            runs = _Runs(pa.decompress(data, length, "zstd", asbytes=True), lang, longest)
+            own = np.frombuffer(b"".join(answers), np.uint64).reshape(-1, 2)
+            own = own[np.argsort(own[:, 0], kind="stable")]
+            for k in range(1, longest + 1):
+                at = np.minimum(np.searchsorted(own[:, 0], runs.prints[k]), len(own) - 1)
+                mine, total = own[at, 0] == runs.prints[k], own[at, 1]
+                _, first = np.unique(runs.prints[k][mine & (total > 0)], return_index=True)  # in the order of phrases()
+                phrases, _ = runs.phrases(mine & (total > 0), k)
+                several, counts = runs.phrases(mine & (total == 0), k)
+                n = np.concatenate([total[mine & (total > 0)][first].astype(np.int64), counts])
+                phrases += several
                 yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "size": pa.array([k] * len(phrases), pa.int32()),
-                                       "phrase": pa.array(phrases, pa.string()), "n": pa.array(counts, pa.int64())})
+                                       "phrase": pa.array(phrases, pa.string()), "n": pa.array(n, pa.int64())})
     return spell
 
 
@@ -165,10 +237,16 @@ def common_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple
     groups = max(8, (blocks.agg(F.sum("n_words")).first()[0] or 0) // GROUP_ROWS)
     sent = blocks.select("block", "lang", "length", "data").mapInArrow(_send(groups), "part long, block long, prints binary, counts binary")
     answers = sent.groupBy("part").applyInArrow(_common(least), "block long, prints binary").where("length(prints) > 0")
-    answers = answers.groupBy("block").agg(F.collect_list("prints").alias("prints"))  # at most the words and pairs of a block
-    spelled = blocks.join(answers, "block").select("lang", "length", "data", "prints").mapInArrow(_spell(longest), "lang string, size int, phrase string, n long")
-    counts = spelled.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    counts.write.parquet(f"{path}/counts")
+    with brief_shuffles(docs.sparkSession):
+        answers.groupBy("block").agg(F.collect_list("prints").alias("prints")).write.parquet(f"{path}/common")  # at most the words and pairs of a block
+        offered = (blocks.join(docs.sparkSession.read.parquet(f"{path}/common"), "block").select("block", "lang", "length", "data", "prints")
+                   .mapInArrow(_offer(groups, longest), "part long, block long, prints binary, counts binary, checks binary"))
+        own = offered.groupBy("part").applyInArrow(_assign(least), "block long, own binary").where("length(own) > 0")
+        own.groupBy("block").agg(F.collect_list("own").alias("own")).write.parquet(f"{path}/own")
+        spelled = (blocks.join(docs.sparkSession.read.parquet(f"{path}/own"), "block").select("lang", "length", "data", "own")
+                   .mapInArrow(_spell(longest), "lang string, size int, phrase string, n long"))
+        counts = spelled.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        counts.write.parquet(f"{path}/counts")
     return docs.sparkSession.read.parquet(f"{path}/counts"), totals
 
 
